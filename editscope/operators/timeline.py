@@ -57,11 +57,18 @@ def timeline_buckets(edits: DataFrame) -> DataFrame:
             .agg(F.sum("size").alias("_s"), F.count(F.lit(1)).alias("_c")))
 
 
-def _cumulate(parts: DataFrame, grid: DataFrame, measures: list[str]) -> DataFrame:
-    zero = grid.select("year", "school", *[F.lit(0).cast("bigint").alias(m) for m in measures])
-    yearly = (zero.unionByName(parts)
-              .groupBy("year", "school")
-              .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
+def _cumulate(parts: DataFrame, items, measures: list[str], start: int, end: int) -> DataFrame:
+    """Explode each partial row into its per-year contributions plus a zero row for
+    every year, sum per (year, school), then run a cumulative sum over each school's years.
+
+    Everything derives from one scan and one partial aggregate; the zero rows
+    make every school appear in every year without a join.
+    """
+    zeros = F.transform(F.sequence(F.lit(start).cast("bigint"), F.lit(end).cast("bigint")),
+                        lambda y: F.struct(y.alias("year"), *[F.lit(0).cast("bigint").alias(m) for m in measures]))
+    contributions = F.filter(F.concat(F.array(*items), zeros), lambda x: x.isNotNull())
+    rows = parts.select("school", F.explode(contributions).alias("_i")).select("school", "_i.*")
+    yearly = rows.groupBy("year", "school").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     running = Window.partitionBy("school").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     return yearly.select("year", "school", *[F.sum(m).over(running).cast("bigint").alias(m) for m in measures])
 
@@ -70,6 +77,12 @@ def _clamp(bucket: Column, start: int) -> Column:
     return F.greatest(bucket, F.lit(start)).cast("bigint")
 
 
+def _item(bucket: str, start: int, end: int, values: dict[str, Column]) -> Column:
+    b = F.col(bucket)
+    return F.when(b.isNotNull() & (b <= end),
+                  F.struct(_clamp(b, start).alias("year"), *[v.cast("bigint").alias(k) for k, v in values.items()]))
+
+
 def yearly_timeline(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
     """``year, school, edit_count, edit_volume`` for every year and school, zero-filled.
 
@@ -82,26 +95,16 @@ def yearly_timeline(edits: DataFrame, start: int = START, end: int = END) -> Dat
 
 def timeline_from_buckets(parts: DataFrame, start: int = START, end: int = END) -> DataFrame:
     """The yearly timeline from (possibly several batches of) ``timeline_buckets`` rows."""
-    parts = (parts.groupBy("school", "_sb", "_cb")
-             .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
-    grid = year_school_grid(parts.select("school").distinct(), start, end)
-    size_part = parts.filter(F.col("_sb").isNotNull() & (F.col("_sb") <= end)).select(
-        _clamp(F.col("_sb"), start).alias("year"), "school",
-        F.col("_s").cast("bigint").alias("edit_count"), F.lit(0).cast("bigint").alias("edit_volume"))
-    count_part = parts.filter(F.col("_cb").isNotNull() & (F.col("_cb") <= end)).select(
-        _clamp(F.col("_cb"), start).alias("year"), "school",
-        F.lit(0).cast("bigint").alias("edit_count"), F.col("_c").cast("bigint").alias("edit_volume"))
-    return _cumulate(size_part.unionByName(count_part), grid, ["edit_count", "edit_volume"])
+    zero = F.lit(0)
+    items = [_item("_sb", start, end, {"edit_count": F.coalesce(F.col("_s"), zero), "edit_volume": zero}),
+             _item("_cb", start, end, {"edit_count": zero, "edit_volume": F.col("_c")})]
+    return _cumulate(parts, items, ["edit_count", "edit_volume"], start, end)
 
 
 def timeline_single_cutoff(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
     """``year, school, volume, edits``: both measures through 31 December 23:59:59 of the year."""
-    parts = timeline_buckets(edits)
-    grid = year_school_grid(parts.select("school").distinct(), start, end)
-    size_part = parts.filter(F.col("_sb").isNotNull() & (F.col("_sb") <= end)).select(
-        _clamp(F.col("_sb"), start).alias("year"), "school",
-        F.col("_s").cast("bigint").alias("volume"), F.col("_c").cast("bigint").alias("edits"))
-    return _cumulate(size_part, grid, ["volume", "edits"])
+    items = [_item("_sb", start, end, {"volume": F.coalesce(F.col("_s"), F.lit(0)), "edits": F.col("_c")})]
+    return _cumulate(timeline_buckets(edits), items, ["volume", "edits"], start, end)
 
 
 def totals_as_of(edits: DataFrame, cutoff: Column) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from editscope.operators.ingest import keyless_contributions, new_edit_rows, quarantine_pages
+from editscope.sources.pages import parse_pages
 from editscope.sources.store import EditStore, new_layer_id
 
 
@@ -13,10 +15,16 @@ def ingest_pages(store: EditStore, pages: DataFrame, layer_id: str | None = None
 
     Unusable pages are quarantined with their reason, keyless contributions
     set aside, and the first copy of every revid the store lacks is appended.
-    Running it again over the same pages appends nothing.
+    Running it again over the same pages appends nothing. Bodies are parsed
+    once per batch and kept (memory, spilling to disk) for the three outputs;
+    a lost block is recomputed from the pages.
     """
     layer_id = layer_id or new_layer_id()
-    store.quarantine(quarantine_pages(pages), layer_id)
-    store.set_aside(keyless_contributions(pages), layer_id)
-    store.append(new_edit_rows(pages, store.revids()), layer_id)
+    parsed = parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.quarantine(quarantine_pages(parsed), layer_id)
+        store.set_aside(keyless_contributions(parsed), layer_id)
+        store.append(new_edit_rows(parsed, store.revids()), layer_id)
+    finally:
+        parsed.unpersist()
     return layer_id

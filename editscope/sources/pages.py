@@ -27,8 +27,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``status`` is 'corrupt' for a body that is not valid JSON; for a body with
     an ``error`` member, 'retry' when its code or info contains 'maxlag' (case
     matters), else 'error'; otherwise 'more' when a ``continue`` cursor is
-    present, else 'last'.
+    present, else 'last'. Pages that were already parsed are returned as they are.
     """
+    if "status" in pages.columns and "p" in pages.columns:
+        return pages
     valid = is_json("body")
     has_error = F.coalesce(F.array_contains(F.json_object_keys("body"), "error"), F.lit(False))
     p = F.from_json("body", BODY_SCHEMA)
