@@ -85,3 +85,38 @@ def nest_articles(top: DataFrame) -> DataFrame:
         x["title"].alias("title"), x["total_volume"].alias("total_volume"),
         x["unique_editors"].alias("unique_editors")))
     return listed.select("school", F.to_json(articles, {"ignoreNullFields": "false"}).alias("articles"))
+
+
+TALK_NAMESPACE = 1
+
+
+def talk_page_share(edits: DataFrame) -> DataFrame:
+    """Per school: edits and volume on talk pages (namespace 1) and their shares of the school's totals."""
+    talk = F.col("ns") == TALK_NAMESPACE
+    per = (known_schools_only(edits).groupBy("school")
+           .agg(F.count(F.lit(1)).alias("edits"),
+                F.count_if(F.coalesce(talk, F.lit(False))).cast("bigint").alias("talk_edits"),
+                F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"),
+                F.coalesce(F.sum(F.when(talk, F.col("size"))), F.lit(0)).cast("bigint").alias("talk_volume")))
+    return per.select("school", "edits", "talk_edits",
+                      F.try_divide(F.col("talk_edits").cast("double"), F.col("edits")).alias("talk_edit_share"),
+                      "volume", "talk_volume",
+                      F.try_divide(F.col("talk_volume").cast("double"), F.col("volume")).alias("talk_volume_share"))
+
+
+def editor_concentration(edits: DataFrame) -> DataFrame:
+    """Per school: its busiest address and that address's share of the school's edits.
+
+    Counts are pre-aggregated per (school, user), so a gateway address holding
+    a large share of all edits costs one partial row per task. Ties go to the
+    smallest address text; NULL addresses count as edits but never as editors.
+    """
+    per_user = known_schools_only(edits).groupBy("school", "user").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.when(F.col("user").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("user"))))
+    per = per_user.groupBy("school").agg(
+        F.sum("n").cast("bigint").alias("edits"), F.count("user").cast("bigint").alias("editors"),
+        busiest.alias("_b"))
+    top_n = (-F.col("_b.neg")).cast("bigint")
+    return per.select("school", "edits", "editors", F.col("_b.user").alias("top_editor"),
+                      top_n.alias("top_editor_edits"),
+                      F.try_divide(top_n.cast("double"), F.col("edits")).alias("top_editor_share"))

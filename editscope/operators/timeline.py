@@ -138,3 +138,23 @@ def approx_editors_per_school(edits: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("school", F.year(t).alias("year"))
             .agg(F.approx_count_distinct("user", rsd).cast("bigint").alias("editors"),
                  F.count(F.lit(1)).cast("bigint").alias("edits")))
+
+
+def yearly_activity(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
+    """``year, school, edits, volume`` made within each calendar year alone, zero-filled.
+
+    The non-cumulative companion of the timeline: how fast each organisation's
+    activity grows or shrinks. Edits outside ``start..end`` or without a time
+    are left out; schools are those with any edit.
+    """
+    y = F.col("_sb")
+    item = F.when(y.isNotNull() & (y >= start) & (y <= end),
+                  F.struct(y.cast("bigint").alias("year"), F.col("_c").cast("bigint").alias("edits"),
+                           F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("volume")))
+    zeros = F.transform(F.sequence(F.lit(start).cast("bigint"), F.lit(end).cast("bigint")),
+                        lambda v: F.struct(v.alias("year"), F.lit(0).cast("bigint").alias("edits"),
+                                           F.lit(0).cast("bigint").alias("volume")))
+    items = F.filter(F.concat(F.array(item), zeros), lambda x: x.isNotNull())
+    rows = timeline_buckets(edits).select("school", F.explode(items).alias("_i")).select("school", "_i.*")
+    return rows.groupBy("year", "school").agg(F.sum("edits").cast("bigint").alias("edits"),
+                                             F.sum("volume").cast("bigint").alias("volume"))

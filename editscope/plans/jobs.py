@@ -161,8 +161,23 @@ def approx_editors_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.approx_editors_per_school(_edits(spark, data_dir))
 
 
+def talk_page_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation, the share of its edits and volume on talk pages."""
+    return reports.talk_page_share(_edits(spark, data_dir))
+
+
+def editor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation, its busiest address and that address's share of its edits."""
+    return reports.editor_concentration(_edits(spark, data_dir))
+
+
 # ---------------------------------------------------------------- timeline
 
+def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits and summed size per organisation made within each year, 2001 to 2025."""
+    return timeline.yearly_activity(_edits(spark, data_dir))
+
+
 def yearly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative summed size and edit count per organisation, 2001 to 2025."""
     return timeline.yearly_timeline(_edits(spark, data_dir))
