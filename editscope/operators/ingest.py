@@ -9,7 +9,7 @@ revid are set aside rather than stored under an invented key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscope.functions import flag, parse_utc, school_of, tags_json
@@ -21,7 +21,9 @@ from editscope.sources.pages import (
 
 # A set of incoming revids up to this size is broadcast when it is checked
 # against the stored table, so the stored side is scanned without a shuffle.
-BROADCAST_KEY_LIMIT = 20_000_000
+# Two million long keys build a hash relation of roughly 32-48 MB per executor;
+# larger batches use a shuffled join instead.
+BROADCAST_KEY_LIMIT = 2_000_000
 
 _FIRST_COPY = ["run_id", "priority", "page_no", "pos", "landed_at"]
 
@@ -65,9 +67,20 @@ def contribution_rows(pages: DataFrame) -> DataFrame:
 
 
 def _first_copies(rows: DataFrame) -> DataFrame:
-    """One row per revid: the copy fetched first in rule and page order."""
-    w = Window.partitionBy("revid").orderBy(*[F.col(f"_{k}").asc_nulls_last() for k in _FIRST_COPY])
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """One row per revid: the copy fetched first in rule and page order.
+
+    The least ``(order keys, row)`` struct is kept per revid. Being an
+    aggregate, it is combined inside each task before the shuffle, so a
+    revision fetched very many times costs one partial row per task rather
+    than a window partition holding every copy.
+    """
+    keys = [f"_{k}" for k in _FIRST_COPY]
+    rest = [c for c in rows.columns if c != "revid"]
+    # (is-null, value) pairs put a missing order key after every present one.
+    order = [F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")).alias(k) for k in keys]
+    first = F.min(F.struct(*order, F.struct(*rest).alias("_row")))
+    agg = rows.groupBy("revid").agg(first.alias("_f"))
+    return agg.select("revid", *[F.col(f"_f._row.{c}").alias(c) for c in rest])
 
 
 def first_per_revision(pages: DataFrame) -> DataFrame:
