@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from editscope.schemas import ARTICLE_LIST_SCHEMA
+
 # The source's timestamp form: YYYY-MM-DDTHH:MM:SSZ, always UTC.
 UTC_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
 
@@ -98,3 +100,16 @@ def diff_url(revid, pageid, base: str) -> Column:
     """``<base>?id=<pageid>&diff=<revid>``; NULL when either id is NULL."""
     return F.concat(F.lit(base), F.lit("?id="), _col(pageid).cast("string"),
                     F.lit("&diff="), _col(revid).cast("string"))
+
+
+def articles_to_json(c) -> Column:
+    """An array of ``{title, total_volume, unique_editors}`` structs as JSON text.
+
+    NULL members are written as JSON null, so every object has all three keys.
+    """
+    return F.to_json(_col(c), {"ignoreNullFields": "false"})
+
+
+def articles_from_json(c) -> Column:
+    """Article-list JSON text back to an array of structs; NULL text reads as an empty list."""
+    return F.from_json(F.coalesce(_col(c), F.lit("[]")), ARTICLE_LIST_SCHEMA)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editscope.functions import articles_to_json
 from editscope.operators.ordering import number_rows
 
 TOP_K = 15
@@ -84,7 +85,7 @@ def nest_articles(top: DataFrame) -> DataFrame:
     articles = F.transform("_items", lambda x: F.struct(
         x["title"].alias("title"), x["total_volume"].alias("total_volume"),
         x["unique_editors"].alias("unique_editors")))
-    return listed.select("school", F.to_json(articles, {"ignoreNullFields": "false"}).alias("articles"))
+    return listed.select("school", articles_to_json(articles).alias("articles"))
 
 
 TALK_NAMESPACE = 1

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from editscope.functions import articles_from_json
 from editscope.schemas import ARTICLE_LIST_SCHEMA
 
 
@@ -19,7 +20,7 @@ def top_articles_json(nested: DataFrame) -> DataFrame:
 
     ``nested`` is the output of ``nest_articles`` (school, articles JSON text).
     """
-    entries = F.array_sort(F.collect_list(F.struct("school", F.from_json("articles", ARTICLE_LIST_SCHEMA))))
+    entries = F.array_sort(F.collect_list(F.struct("school", articles_from_json("articles"))))
     doc = F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"})
     return nested.agg(F.coalesce(doc, F.lit("{}")).alias("value"))
 

@@ -11,8 +11,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from editscope.session import build_session  # noqa: E402
-
 
 def data_root() -> Path:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
@@ -21,6 +19,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from editscope.session import build_session
+
     session = build_session("local[8]", 8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="editscope-test-ckpt-"))
