@@ -63,13 +63,15 @@ def preview_title_counts(counts: DataFrame, n: int = 6) -> DataFrame:
 def school_shares(edits: DataFrame) -> DataFrame:
     """Each school's edits and summed size, and its share of the totals over all schools.
 
-    The totals are scalar subqueries over the small per-school result.
+    The edits are aggregated once per school (partial per task); the totals
+    are a window over that per-school result, one row per organisation, so
+    only those few rows meet in one task.
     """
     per = (known_schools_only(edits).groupBy("school")
            .agg(F.count(F.lit(1)).alias("edits"),
                 F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume")))
-    total_edits = per.select(F.sum("edits")).scalar()
-    total_volume = per.select(F.sum("volume")).scalar()
+    every = Window.partitionBy()
+    total_edits, total_volume = F.sum("edits").over(every), F.sum("volume").over(every)
     return per.select("school", "edits", "volume",
                       F.try_divide(F.col("edits").cast("double"), total_edits).alias("edit_share"),
                       F.try_divide(F.col("volume").cast("double"), total_volume).alias("volume_share"))

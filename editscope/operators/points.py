@@ -26,16 +26,19 @@ def point_bounds(points: DataFrame) -> DataFrame:
 def scale_points(points: DataFrame, span: float = 20.0) -> DataFrame:
     """``file_name, idx, title, x, y, z`` with ``((u - min) / (max - min) - 0.5) * span``.
 
-    The bounds are one global aggregate used as scalar subqueries, so they are
-    computed once and never joined. A NULL input or a constant axis gives NULL.
+    The bounds are computed first as one global aggregate (partial per task,
+    one row in the end) and read on the driver as six numbers; the rescaling
+    is then a plain projection of the points, with no join and no subquery.
+    A NULL input or a constant axis gives NULL.
     """
-    bounds = point_bounds(points)
+    b = point_bounds(points).first()
     out = []
     for a, name in zip(AXES, ("x", "y", "z")):
-        lo = bounds.select(f"min_{a}").scalar()
-        hi = bounds.select(f"max_{a}").scalar()
-        width = hi - lo
-        scaled = (F.try_divide(F.col(a) - lo, F.when(width != 0, width)) - 0.5) * span
+        lo, hi = b[f"min_{a}"], b[f"max_{a}"]
+        if lo is None or hi is None or hi == lo:
+            scaled = F.lit(None).cast("double")
+        else:
+            scaled = ((F.col(a) - F.lit(float(lo))) / F.lit(float(hi - lo)) - 0.5) * span
         out.append(scaled.alias(name))
     return points.select("file_name", "idx", "title", *out)
 
