@@ -11,6 +11,8 @@ from editscope.schemas import ARTICLE_LIST_SCHEMA
 
 # The source's timestamp form: YYYY-MM-DDTHH:MM:SSZ, always UTC.
 UTC_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+# (1-based start, length) of year, month, day, hour, minute and second in that form.
+_UTC_FIELDS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
 
 # White space skipped before a number: ASCII blanks plus the Unicode space
 # separators, no-break space and byte-order mark.
@@ -32,7 +34,8 @@ def parse_utc(text) -> Column:
     The result does not depend on the session time zone.
     """
     t = _col(text)
-    part = [F.regexp_extract(t, UTC_TEXT_PATTERN, i).cast("int") for i in range(1, 7)]
+    # Once the pattern has matched, every field sits at a fixed position.
+    part = [F.substring(t, pos, n).cast("int") for pos, n in _UTC_FIELDS]
     return F.when(t.rlike(UTC_TEXT_PATTERN), F.try_make_timestamp_ntz(*part))
 
 
