@@ -158,3 +158,32 @@ def yearly_activity(edits: DataFrame, start: int = START, end: int = END) -> Dat
     rows = timeline_buckets(edits).select("school", F.explode(items).alias("_i")).select("school", "_i.*")
     return rows.groupBy("year", "school").agg(F.sum("edits").cast("bigint").alias("edits"),
                                              F.sum("volume").cast("bigint").alias("volume"))
+
+
+def new_titles_per_year(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
+    """``year, school, new_titles, titles``: titles first edited in the year, and all edited in it.
+
+    Separates breadth of interest from repeat editing. A title's first year
+    counts all of the school's timed edits of it, also those before ``start``;
+    NULL titles and untimed edits count nowhere. One partial aggregate per
+    (school, title) keeps a title's distinct years (at most one per calendar
+    year), so a hot school or title costs one row per task before the shuffle.
+    Every school with any edit gets a row for each year of the range.
+    """
+    y = F.year(F.col("timestamp"))
+    per_title = (known_schools_only(edits)
+                 .groupBy("school", "title")
+                 .agg(F.min(y).alias("_first"), F.collect_set(y).alias("_years")))
+    items = F.filter(
+        F.transform("_years", lambda v: F.struct(
+            v.cast("bigint").alias("year"),
+            (v == F.col("_first")).cast("bigint").alias("new_titles"),
+            F.lit(1).cast("bigint").alias("titles"))),
+        lambda x: F.col("title").isNotNull() & (x["year"] >= start) & (x["year"] <= end))
+    seen = per_title.select("school", F.explode(items).alias("_i")).select("school", "_i.*")
+    zeros = (year_school_grid(per_title.select("school").distinct(), start, end)
+             .select("year", "school", F.lit(0).cast("bigint").alias("new_titles"),
+                     F.lit(0).cast("bigint").alias("titles")))
+    return (seen.unionByName(zeros).groupBy("year", "school")
+            .agg(F.sum("new_titles").cast("bigint").alias("new_titles"),
+                 F.sum("titles").cast("bigint").alias("titles")))

@@ -178,6 +178,11 @@ def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.yearly_activity(_edits(spark, data_dir))
 
 
+def new_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles each organisation edited for the first time in each year, 2001 to 2025."""
+    return timeline.new_titles_per_year(_edits(spark, data_dir))
+
+
 def yearly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative summed size and edit count per organisation, 2001 to 2025."""
     return timeline.yearly_timeline(_edits(spark, data_dir))

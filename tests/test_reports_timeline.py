@@ -139,3 +139,36 @@ def test_timeline_document_has_every_school_every_year(spark, tmp_path):
     assert [o["year"] for o in doc] == list(range(1997, 2004))
     assert doc[1]["A"] == {"edit_count": 60, "edit_volume": 3}
     assert doc[0]["B"] == {"edit_count": 0, "edit_volume": 0}
+
+
+def _new_titles_brute_force(rows, start, end):
+    """Per (school, year): titles whose first timed edit falls in the year, and titles edited in it."""
+    timed = [(s, t, when.year) for _, s, t, _, when, _ in rows if s and t is not None and when is not None]
+    schools = {s for _, s, *_ in rows if s}
+    first = {}
+    for s, t, y in timed:
+        first[(s, t)] = min(y, first.get((s, t), y))
+    out = {}
+    for s in schools:
+        for y in range(start, end + 1):
+            titles = {t for s2, t, y2 in timed if s2 == s and y2 == y}
+            new = sum(1 for (s2, _), y2 in first.items() if s2 == s and y2 == y)
+            out[(s, y)] = (new, len(titles))
+    return out
+
+
+def test_new_titles_per_year_counts_first_years_and_zero_fills(spark):
+    rows = EDGE_ROWS + [
+        (10, "A", "Beta", "u7", ts("1998-03-01 00:00:00"), 1),
+        (11, "A", "Beta", "u7", ts("1998-03-01 00:00:00"), 1),
+        (12, "A", "Delta", "u8", ts("2003-12-31 23:59:59"), 3),
+        (13, "A", "Delta", "u8", ts("2004-01-01 00:00:00"), 3),
+        (14, "B", "Beta", "u9", ts("1999-05-05 05:05:05"), 2),
+    ]
+    edits = edits_frame(spark, rows, EDGE_COLUMNS)
+    got = {(r.school, r.year): (r.new_titles, r.titles)
+           for r in timeline.new_titles_per_year(edits, 1997, 2003).collect()}
+    assert got == _new_titles_brute_force(rows, 1997, 2003)
+    assert got[("A", 1997)] == (0, 1)
+    assert got[("A", 1998)] == (2, 2)
+    assert got[("B", 1999)] == (1, 1)
