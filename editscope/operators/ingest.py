@@ -113,6 +113,23 @@ def exclude_stored(incoming: DataFrame, stored_revids: DataFrame) -> DataFrame:
     return incoming.join(stored_revids.select("revid"), "revid", "left_anti")
 
 
+def mark_stored(keys: DataFrame, stored_revids: DataFrame) -> DataFrame:
+    """``keys`` (with a ``revid`` column) plus a boolean ``stored``: whether the store holds it.
+
+    Same size-checked strategy as ``exclude_stored``: under the key limit only
+    the stored revids that meet the broadcast keys are kept, so the stored side
+    is scanned but never shuffled.
+    """
+    keys = keys.checkpoint(eager=True)
+    stored = stored_revids.select("revid").filter(F.col("revid").isNotNull())
+    if keys.count() <= BROADCAST_KEY_LIMIT:
+        present = F.broadcast(stored.join(F.broadcast(keys.select("revid")), "revid", "left_semi").distinct())
+    else:
+        present = stored.distinct()
+    flagged = keys.join(present.select("revid", F.lit(True).alias("_in")), "revid", "left")
+    return flagged.select(*keys.columns, F.coalesce(F.col("_in"), F.lit(False)).alias("stored"))
+
+
 def new_edit_rows(pages: DataFrame, stored_revids: DataFrame) -> DataFrame:
     """The 19-column rows a batch of pages adds: first copy of each unseen revid."""
     first = _first_copies(contribution_rows(pages)).select(*EDIT_COLUMNS)
@@ -214,3 +231,36 @@ def refresh_top_flags(stored: DataFrame, pages: DataFrame) -> DataFrame:
     added = new_edit_rows(pages, stored.select("revid")).select(
         *EDIT_COLUMNS, F.lit(False).alias("changed"), F.lit(True).alias("inserted"))
     return kept.unionByName(added)
+
+
+def rule_yield_per_run(pages: DataFrame, stored_revids: DataFrame) -> DataFrame:
+    """Per collection run and rule: what its fetches brought in.
+
+    ``fetched`` counts keyed contributions (repeated landings included),
+    ``revisions`` the distinct revids among them, split into ``stored`` (the
+    store already holds it), ``refetched`` (not stored, but an earlier run
+    fetched it; a run without an id counts as the latest) and ``new``. A
+    revision fetched by two rules in one run counts for both. Every run and
+    rule with a landed page gets a row, zeros when nothing usable came back.
+
+    Bodies are parsed once: the per (run, rule, revid) partial aggregate is
+    checkpointed and both the per-revid first run and the per-rule counts are
+    derived from it.
+    """
+    envelope = ["run_id", "priority", "category", "prefix"]
+    keyed = contributions(pages).filter(F.col("c.revid").isNotNull())
+    per_rule = (keyed.groupBy(*envelope, F.col("c.revid").alias("revid"))
+                .agg(F.count(F.lit(1)).alias("copies"))
+                .checkpoint(eager=True))
+    per_revid = mark_stored(per_rule.groupBy("revid").agg(F.min("run_id").alias("first_run")), stored_revids)
+    joined = per_rule.join(per_revid, "revid")
+    first = F.col("first_run").eqNullSafe(F.col("run_id"))
+    counted = joined.select(
+        *envelope, F.col("copies").alias("fetched"), F.lit(1).cast("bigint").alias("revisions"),
+        F.col("stored").cast("bigint").alias("stored"),
+        (~F.col("stored") & ~first).cast("bigint").alias("refetched"),
+        (~F.col("stored") & first).cast("bigint").alias("new"))
+    measures = ["fetched", "revisions", "stored", "refetched", "new"]
+    zeros = pages.select(*envelope, *[F.lit(0).cast("bigint").alias(m) for m in measures])
+    return (counted.unionByName(zeros).groupBy(*envelope)
+            .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))

@@ -316,6 +316,11 @@ def unseen_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_ops.unseen_edits(_pages(spark, data_dir), _raw_edits(spark, data_dir).select("revid"))
 
 
+def rule_yield_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection run and rule, fetched revisions that were new, refetched or already stored."""
+    return ingest_ops.rule_yield_per_run(_pages(spark, data_dir), _raw_edits(spark, data_dir).select("revid"))
+
+
 def ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributions fetched per rule and overall, duplicates included."""
     return ingest_ops.ingest_totals(_pages(spark, data_dir))

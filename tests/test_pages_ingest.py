@@ -133,3 +133,54 @@ def test_unseen_edits_ignores_content(spark):
     stored = spark.createDataFrame([(11,), (12,)], "revid bigint")
     got = {r.revid: r.first_seen for r in ingest.unseen_edits(pages_frame(spark), stored).collect()}
     assert got == {10: T0, 13: T0 + dt.timedelta(hours=3)}
+
+
+def _yield_brute_force(rows, stored):
+    """Per (run, priority, category, prefix): fetched, revisions, stored, refetched, new."""
+    keyed = []
+    for run, prio, cat, prefix, _, _, body in rows:
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if "error" in doc:
+            continue
+        for c in (doc.get("query") or {}).get("usercontribs") or []:
+            if c.get("revid") is not None:
+                keyed.append(((run, prio, cat, prefix), c["revid"]))
+    rank = lambda run: (run is None, run)  # a run without an id sorts last
+    first = {}
+    for (run, *_), revid in keyed:
+        if revid not in first or rank(run) < rank(first[revid]):
+            first[revid] = run
+    out = {(r[0], r[1], r[2], r[3]): [0, 0, 0, 0, 0] for r in rows}
+    for key, revid in keyed:
+        out[key][0] += 1
+    for key, revid in set(keyed):
+        counts = out[key]
+        counts[1] += 1
+        if revid in stored:
+            counts[2] += 1
+        elif first[revid] == key[0]:
+            counts[4] += 1
+        else:
+            counts[3] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def test_rule_yield_per_run_splits_stored_refetched_and_new(spark):
+    later = T0 + dt.timedelta(days=7)
+    rows = PAGES + [
+        (2, 0, "N_Main", "10.0.", 0, later, page([contrib(10), contrib(13), contrib(20)])),
+        (2, 3, "S_Lab", "10.0.", 0, later, page([contrib(20), contrib(21), contrib(21)], cursor=False)),
+        (None, 0, "N_Main", "10.0.", 0, later, page([contrib(20), contrib(30)], cursor=False)),
+        (2, 9, "E_V", "10.4.", 0, later, json.dumps({"error": {"code": "maxlag", "info": "lag"}})),
+    ]
+    stored = {11, 21, 99}
+    stored_revids = spark.createDataFrame([(r,) for r in sorted(stored)] + [(None,)], "revid bigint")
+    got = {(r.run_id, r.priority, r.category, r.prefix): (r.fetched, r.revisions, r.stored, r.refetched, r.new)
+           for r in ingest.rule_yield_per_run(pages_frame(spark, rows), stored_revids).collect()}
+    assert got == _yield_brute_force(rows, stored)
+    assert got[(2, 0, "N_Main", "10.0.")] == (3, 3, 0, 2, 1)
+    assert got[(None, 0, "N_Main", "10.0.")] == (2, 2, 0, 1, 1)
+    assert got[(2, 9, "E_V", "10.4.")] == (0, 0, 0, 0, 0)
