@@ -62,14 +62,27 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_RULE_LIMIT else df
 
 
+def _rule_lookup(rules: DataFrame, ignore_case: bool) -> tuple[DataFrame, list[int], int]:
+    """One row per (prefix length, folded prefix) holding the best rule among equal
+    prefixes, with the distinct positive lengths and the row count.
+
+    The lookup is derived from the rule table once and checkpointed, so the
+    one-join-per-length plan reads it from storage instead of re-deriving the
+    rules for every length.
+    """
+    lookup = (rules.filter(F.col("prefix").isNotNull())
+              .groupBy(F.length("prefix").alias("_len"), _fold(F.col("prefix"), ignore_case).alias("_key"))
+              .agg(F.min(F.struct("priority", "category")).alias("_win"))
+              .checkpoint(eager=True))
+    stats = lookup.groupBy("_len").count().collect()
+    lengths = sorted(r["_len"] for r in stats if r["_len"] is not None and r["_len"] > 0)
+    return lookup, lengths, sum(r["count"] for r in stats)
+
+
 def attach_rules(edits: DataFrame, rules: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Every edit with the winning rule's ``rule_priority``, ``rule_category`` and
     ``rule_school``; all three NULL when no rule matches (or ``user`` is NULL)."""
-    lengths, n_rules = _rule_lengths(rules)
-    # One row per (length, folded prefix): the best rule among equal prefixes.
-    lookup = (rules.filter(F.col("prefix").isNotNull())
-              .groupBy(F.length("prefix").alias("_len"), _fold(F.col("prefix"), ignore_case).alias("_key"))
-              .agg(F.min(F.struct("priority", "category")).alias("_win")))
+    lookup, lengths, n_rules = _rule_lookup(rules, ignore_case)
     cur = edits
     wins = []
     for n in lengths:
