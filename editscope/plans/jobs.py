@@ -369,9 +369,9 @@ def refresh_top_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     The refreshed table replaces the stored one in a fresh edit store.
     """
     store = _store(spark, data_dir, "edit_store")
-    refreshed = ingest_ops.refresh_top_flags(store.read(), _pages(spark, data_dir)).checkpoint(eager=True)
-    store.replace(refreshed)
-    return refreshed.select("revid", "top", "category", "changed", "inserted")
+    refreshed = ingest_ops.refresh_top_flags(store.read(), _pages(spark, data_dir))
+    layer = store.replace(refreshed, extra=("changed", "inserted"))
+    return store.layer_files(layer).select("revid", "top", "category", "changed", "inserted")
 
 
 # ---------------------------------------------------------------- points

@@ -75,13 +75,24 @@ class EditStore:
             f"{self.layers_path}/layer={layer_id}/kind=append")
         return layer_id
 
-    def replace(self, table: DataFrame) -> str:
-        """Write a complete new table that supersedes everything before it."""
+    def replace(self, table: DataFrame, extra: tuple[str, ...] = ()) -> str:
+        """Write a complete new table that supersedes everything before it.
+
+        ``extra`` columns of ``table`` are kept in the layer's files beside the
+        19 table columns (the table itself is always read with its own schema),
+        so a writer can read back what it wrote without writing it twice.
+        """
         layer_id = new_layer_id()
-        table.select(*EDIT_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.layers_path}/layer={layer_id}/kind=replace")
+        table.select(*EDIT_COLUMNS, *extra).write.mode("overwrite").parquet(self._layer_path(layer_id, "replace"))
         return layer_id
 
+    def _layer_path(self, layer_id: str, kind: str) -> str:
+        return f"{self.layers_path}/layer={layer_id}/kind={kind}"
+
+    def layer_files(self, layer_id: str, kind: str = "replace") -> DataFrame:
+        """Every column one layer's files hold, extra columns included."""
+        return self.spark.read.parquet(self._layer_path(layer_id, kind))
+
     def quarantine(self, bad_pages: DataFrame, layer_id: str) -> None:
         bad_pages.write.mode("append").parquet(f"{self.root}/quarantine/layer={layer_id}")
 
