@@ -60,6 +60,12 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_points(read_table(spark, data_dir, "coord_lines"))
 
 
+def _once(small: DataFrame) -> DataFrame:
+    """Compute a small report once (reliably checkpointed), so publishing it and
+    returning it do not both scan the edit table."""
+    return small.checkpoint(eager=True)
+
+
 def _store(spark: SparkSession, data_dir: str, name: str) -> EditStore:
     return EditStore(spark, new_job_dir(spark, name), table_path(data_dir, "revisions"))
 
@@ -142,7 +148,7 @@ def top_articles_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
 
 def top_articles_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top-articles document; returns one row per school with its list as JSON."""
-    nested = reports.nest_articles(reports.top_articles(_edits(spark, data_dir)))
+    nested = _once(reports.nest_articles(reports.top_articles(_edits(spark, data_dir))))
     path = new_job_dir(spark, "top_articles_document")
     documents.write_document(documents.top_articles_json(nested), path)
     return nested
@@ -190,7 +196,7 @@ def yearly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the timeline document; returns one row per year with its schools as JSON."""
-    objects = timeline.timeline_objects(timeline.yearly_timeline(_edits(spark, data_dir)))
+    objects = _once(timeline.timeline_objects(timeline.yearly_timeline(_edits(spark, data_dir))))
     path = new_job_dir(spark, "timeline_document")
     documents.write_document(documents.timeline_json(objects), path)
     return objects
@@ -263,10 +269,12 @@ def validate_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw_edits(spark, data_dir)
     problems = edit_ops.validate_edits(raw)
     path = new_job_dir(spark, "edit_quarantine")
-    failing = raw.join(problems.groupBy("revid").agg(F.collect_set("problem").alias("problems")), "revid")
-    failing.write.mode("overwrite").parquet(f"{path}/rows")
     problems.write.mode("overwrite").parquet(f"{path}/problems")
-    return spark.read.parquet(f"{path}/problems")
+    written = spark.read.parquet(f"{path}/problems")
+    # One row per failing revid with its distinct problem kinds (a short list).
+    failing = raw.join(written.groupBy("revid").agg(F.collect_set("problem").alias("problems")), "revid")
+    failing.write.mode("overwrite").parquet(f"{path}/rows")
+    return written
 
 
 def title_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +355,7 @@ def top_articles_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed pages, then publish the top-articles report over the enlarged table."""
     store = _store(spark, data_dir, "edit_store")
     ingest_pages(store, _pages(spark, data_dir))
-    top = reports.top_articles(store.read())
+    top = _once(reports.top_articles(store.read()))
     documents.write_document(documents.top_articles_json(reports.nest_articles(top)),
                              f"{store.root}/reports/top_articles")
     return top
@@ -357,7 +365,7 @@ def timeline_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed pages, then publish the yearly timeline over the enlarged table."""
     store = _store(spark, data_dir, "edit_store")
     ingest_pages(store, _pages(spark, data_dir))
-    series = timeline.yearly_timeline(store.read())
+    series = _once(timeline.yearly_timeline(store.read()))
     documents.write_document(documents.timeline_json(timeline.timeline_objects(series)),
                              f"{store.root}/reports/timeline")
     return series
