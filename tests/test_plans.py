@@ -19,7 +19,8 @@ def plan_text(df) -> str:
 
 CHEAP = ["attribute_edits", "top_articles", "yearly_timeline", "rule_coverage", "triage_pages",
          "normalize_contribs", "load_coordinates", "scaled_points", "search_titles", "article_stats",
-         "school_shares", "validate_edits", "collection_state", "first_per_revision", "edits_as_of"]
+         "school_shares", "validate_edits", "collection_state", "first_per_revision", "edits_as_of",
+         "new_titles_per_year", "rule_yield_per_run"]
 
 
 @pytest.mark.parametrize("name", CHEAP)
@@ -48,3 +49,25 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
 def test_timeline_has_no_join(spark, sf_small):
     text = plan_text(jobs.yearly_timeline(spark, sf_small))
     assert "Join" not in text
+
+
+def test_attribution_reads_the_rule_lookup_once_per_query(spark, sf_small):
+    # The lookup is checkpointed, so no per-length join re-derives it from the rule table.
+    text = plan_text(jobs.attribute_edits(spark, sf_small))
+    assert "prefix_rules" not in text
+    scans = [line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 1
+
+
+def test_new_titles_per_year_pre_aggregates_without_a_join(spark, sf_small):
+    text = plan_text(jobs.new_titles_per_year(spark, sf_small))
+    assert "partial_min" in text and "partial_collect_set" in text
+    assert "Join" not in text
+
+
+def test_rule_yield_parses_bodies_only_once(spark, sf_small):
+    # Bodies are parsed inside the checkpointed per-rule aggregate; the final plan
+    # scans the pages only for their envelope columns.
+    text = plan_text(jobs.rule_yield_per_run(spark, sf_small))
+    assert "from_json" not in text
+    assert "ReadSchema: struct<run_id:bigint,priority:int,category:string,prefix:string>" in text
