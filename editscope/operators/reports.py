@@ -121,3 +121,19 @@ def editor_concentration(edits: DataFrame) -> DataFrame:
     return per.select("school", "edits", "editors", F.col("_b.user").alias("top_editor"),
                       top_n.alias("top_editor_edits"),
                       F.try_divide(top_n.cast("double"), F.col("edits")).alias("top_editor_share"))
+
+
+def shared_titles(edits: DataFrame, min_schools: int = 2) -> DataFrame:
+    """Titles edited from at least ``min_schools`` organisations: ``title, schools, edits, volume``.
+
+    Shows the interests campuses share. Edits are aggregated per
+    (title, school) first, then per title, so no pairs of organisations are
+    formed and a hot title costs one partial row per task and school. NULL
+    titles are left out; ``volume`` is the summed size, 0 when no size is known.
+    """
+    per = (known_schools_only(edits).filter(F.col("title").isNotNull())
+           .groupBy("title", "school").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("s")))
+    out = per.groupBy("title").agg(F.count(F.lit(1)).cast("bigint").alias("schools"),
+                                   F.sum("n").cast("bigint").alias("edits"),
+                                   F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("volume"))
+    return out.filter(F.col("schools") >= min_schools)

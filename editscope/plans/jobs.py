@@ -172,6 +172,11 @@ def talk_page_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.talk_page_share(_edits(spark, data_dir))
 
 
+def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles edited from two or more organisations, with their edits and volume."""
+    return reports.shared_titles(_edits(spark, data_dir))
+
+
 def editor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organisation, its busiest address and that address's share of its edits."""
     return reports.editor_concentration(_edits(spark, data_dir))

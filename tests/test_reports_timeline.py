@@ -172,3 +172,22 @@ def test_new_titles_per_year_counts_first_years_and_zero_fills(spark):
     assert got[("A", 1997)] == (0, 1)
     assert got[("A", 1998)] == (2, 2)
     assert got[("B", 1999)] == (1, 1)
+
+
+def test_shared_titles_counts_organisations_per_title(spark):
+    rows = EDGE_ROWS + [
+        (20, "B", "Beta", "u1", ts("2001-01-01 00:00:00"), None),
+        (21, "C", "Beta", "u1", ts("2002-01-01 00:00:00"), 4),
+        (22, "C", "Beta", "u1", ts("2002-01-01 00:00:00"), 4),
+        (23, "C", None, "u2", ts("2002-01-01 00:00:00"), 4),
+        (24, "B", "Solo", "u2", None, 8),
+    ]
+    edits = edits_frame(spark, rows, EDGE_COLUMNS)
+    got = {r.title: (r.schools, r.edits, r.volume) for r in reports.shared_titles(edits).collect()}
+    expected = {}
+    for _, school, title, _, _, size in rows:
+        if school and title is not None:
+            schools, n, volume = expected.get(title, (set(), 0, 0))
+            expected[title] = (schools | {school}, n + 1, volume + (size or 0))
+    assert got == {t: (len(s), n, v) for t, (s, n, v) in expected.items() if len(s) >= 2}
+    assert got == {"Alpha": (2, 3, 129), "Beta": (3, 5, 38)}
