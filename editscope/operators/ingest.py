@@ -96,21 +96,35 @@ def first_per_revision(pages: DataFrame) -> DataFrame:
                       F.col("_f.page_no").alias("page_no"), "copies")
 
 
+def _checked_keys(incoming: DataFrame, stored_revids: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Checkpoint ``incoming`` and size it; return it, the stored revids that can
+    match it, and its row count.
+
+    Count and revid range come from one small action. Only stored revids within
+    the incoming range can match, so that range is pushed to the stored scan,
+    where Parquet row-group statistics skip the rest: revision ids grow with
+    time and a batch's keys span a narrow, mostly recent range.
+    """
+    incoming = incoming.checkpoint(eager=True)
+    stats = incoming.agg(F.count(F.lit(1)).alias("n"), F.min("revid").alias("lo"),
+                         F.max("revid").alias("hi")).first()
+    stored = stored_revids.select("revid").filter(F.col("revid").between(stats["lo"], stats["hi"]))
+    return incoming, stored, stats["n"]
+
+
 def exclude_stored(incoming: DataFrame, stored_revids: DataFrame) -> DataFrame:
     """Rows of ``incoming`` whose revid is not in ``stored_revids``.
 
-    The incoming side is checkpointed and counted; when its key count is under
+    The incoming side is checkpointed and sized; when its key count is under
     ``BROADCAST_KEY_LIMIT`` the stored revids are semi-joined against the
     broadcast incoming keys (the stored side is only scanned, never shuffled),
     and the few present keys are removed. Larger inputs use a shuffled anti join.
     """
-    incoming = incoming.checkpoint(eager=True)
-    n = incoming.count()
+    incoming, stored, n = _checked_keys(incoming, stored_revids)
     if n <= BROADCAST_KEY_LIMIT:
-        keys = incoming.select("revid")
-        present = stored_revids.select("revid").join(F.broadcast(keys), "revid", "left_semi").distinct()
+        present = stored.join(F.broadcast(incoming.select("revid")), "revid", "left_semi").distinct()
         return incoming.join(F.broadcast(present), "revid", "left_anti")
-    return incoming.join(stored_revids.select("revid"), "revid", "left_anti")
+    return incoming.join(stored, "revid", "left_anti")
 
 
 def mark_stored(keys: DataFrame, stored_revids: DataFrame) -> DataFrame:
@@ -120,9 +134,8 @@ def mark_stored(keys: DataFrame, stored_revids: DataFrame) -> DataFrame:
     the stored revids that meet the broadcast keys are kept, so the stored side
     is scanned but never shuffled.
     """
-    keys = keys.checkpoint(eager=True)
-    stored = stored_revids.select("revid").filter(F.col("revid").isNotNull())
-    if keys.count() <= BROADCAST_KEY_LIMIT:
+    keys, stored, n = _checked_keys(keys, stored_revids)
+    if n <= BROADCAST_KEY_LIMIT:
         present = F.broadcast(stored.join(F.broadcast(keys.select("revid")), "revid", "left_semi").distinct())
     else:
         present = stored.distinct()

@@ -5,7 +5,9 @@ An ``append`` layer adds rows for revids the table did not hold; a
 ``replace`` layer is a complete new table that supersedes the base and every
 earlier layer. Layer ids grow with time, so the current table is the latest
 ``replace`` layer (or the base when there is none) plus every later
-``append`` layer. Layers are written with Spark's committer, so a failed write
+``append`` layer. Rows are written in revid order within each file (a local
+sort, no shuffle), so row-group statistics let a revid-range filter skip most
+of a layer. Layers are written with Spark's committer, so a failed write
 leaves nothing behind, and a write that is repeated adds no rows because new
 rows are always checked against the current revids first.
 
@@ -71,7 +73,7 @@ class EditStore:
     def append(self, rows: DataFrame, layer_id: str | None = None) -> str:
         """Write rows that are already known to be new; returns the layer id."""
         layer_id = layer_id or new_layer_id()
-        rows.select(*EDIT_COLUMNS).write.mode("append").parquet(
+        rows.select(*EDIT_COLUMNS).sortWithinPartitions("revid").write.mode("append").parquet(
             f"{self.layers_path}/layer={layer_id}/kind=append")
         return layer_id
 
@@ -83,7 +85,8 @@ class EditStore:
         so a writer can read back what it wrote without writing it twice.
         """
         layer_id = new_layer_id()
-        table.select(*EDIT_COLUMNS, *extra).write.mode("overwrite").parquet(self._layer_path(layer_id, "replace"))
+        (table.select(*EDIT_COLUMNS, *extra).sortWithinPartitions("revid")
+         .write.mode("overwrite").parquet(self._layer_path(layer_id, "replace")))
         return layer_id
 
     def _layer_path(self, layer_id: str, kind: str) -> str:

@@ -184,3 +184,14 @@ def test_rule_yield_per_run_splits_stored_refetched_and_new(spark):
     assert got[(2, 0, "N_Main", "10.0.")] == (3, 3, 0, 2, 1)
     assert got[(None, 0, "N_Main", "10.0.")] == (2, 2, 0, 1, 1)
     assert got[(2, 9, "E_V", "10.4.")] == (0, 0, 0, 0, 0)
+
+
+def test_exclude_stored_with_empty_batch_and_keys_outside_the_range(spark):
+    stored = spark.createDataFrame([(1,), (5,), (9,), (None,), (50,)], "revid bigint")
+    empty = spark.createDataFrame([], "revid bigint, v string")
+    assert ingest.exclude_stored(empty, stored).count() == 0
+    batch = spark.createDataFrame([(5, "a"), (6, "b"), (7, "c"), (7, "d"), (60, "e")], "revid bigint, v string")
+    got = sorted(tuple(r) for r in ingest.exclude_stored(batch, stored).collect())
+    assert got == [(6, "b"), (7, "c"), (7, "d"), (60, "e")]
+    flagged = {r.revid: r.stored for r in ingest.mark_stored(batch.select("revid").distinct(), stored).collect()}
+    assert flagged == {5: True, 6: False, 7: False, 60: False}
