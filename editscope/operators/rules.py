@@ -140,8 +140,10 @@ def rule_coverage(edits: DataFrame, rules: DataFrame, ignore_case: bool = True)
 
     Matches are counted from the edits' candidate prefixes (one per distinct
     rule length), semi-joined to the rule keys and pre-aggregated, so a hot
-    address costs one partial count per task.
+    address costs one partial count per task. The rule table is checkpointed
+    first, as the lengths, the keys and the attribution all read it.
     """
+    rules = rules.checkpoint(eager=True)
     lengths, n_rules = _rule_lengths(rules)
     keyed = rules.select("priority", "category", "prefix",
                          F.length("prefix").alias("_len"), _fold(F.col("prefix"), ignore_case).alias("_key"))
