@@ -187,3 +187,26 @@ def new_titles_per_year(edits: DataFrame, start: int = START, end: int = END) ->
     return (seen.unionByName(zeros).groupBy("year", "school")
             .agg(F.sum("new_titles").cast("bigint").alias("new_titles"),
                  F.sum("titles").cast("bigint").alias("titles")))
+
+
+def hourly_activity(edits: DataFrame) -> DataFrame:
+    """``school, weekday, hour, edits, volume`` over every UTC weekday (ISO, 1 = Monday) and hour.
+
+    Tells working-hours editing from evening and weekend editing on the same
+    network. Edits without a time count nowhere; every school with any edit
+    gets all 168 cells, zero when empty. One partial aggregate per
+    (school, weekday, hour) precedes the only shuffle.
+    """
+    t = F.col("timestamp")
+    known = known_schools_only(edits)
+    seen = (known.filter(t.isNotNull())
+            .select("school", (F.weekday(t) + 1).alias("weekday"), F.hour(t).alias("hour"),
+                    F.lit(1).cast("bigint").alias("edits"), F.coalesce(F.col("size"), F.lit(0)).alias("volume")))
+    cells = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(7)), lambda d: F.transform(
+        F.sequence(F.lit(0), F.lit(23)), lambda h: F.struct(d.alias("weekday"), h.alias("hour")))))
+    zeros = (known.select("school").distinct()
+             .select("school", F.explode(cells).alias("_c"))
+             .select("school", "_c.weekday", "_c.hour", F.lit(0).cast("bigint").alias("edits"),
+                     F.lit(0).cast("bigint").alias("volume")))
+    return (seen.unionByName(zeros).groupBy("school", "weekday", "hour")
+            .agg(F.sum("edits").cast("bigint").alias("edits"), F.sum("volume").cast("bigint").alias("volume")))

@@ -194,6 +194,11 @@ def new_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.new_titles_per_year(_edits(spark, data_dir))
 
 
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits and volume per organisation by UTC weekday and hour."""
+    return timeline.hourly_activity(_edits(spark, data_dir))
+
+
 def yearly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative summed size and edit count per organisation, 2001 to 2025."""
     return timeline.yearly_timeline(_edits(spark, data_dir))

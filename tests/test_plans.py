@@ -20,7 +20,8 @@ def plan_text(df) -> str:
 CHEAP = ["attribute_edits", "top_articles", "yearly_timeline", "rule_coverage", "triage_pages",
          "normalize_contribs", "load_coordinates", "scaled_points", "search_titles", "article_stats",
          "school_shares", "validate_edits", "collection_state", "first_per_revision", "edits_as_of",
-         "new_titles_per_year", "rule_yield_per_run", "shared_titles"]
+         "new_titles_per_year", "rule_yield_per_run", "shared_titles",
+         "hourly_activity"]
 
 
 @pytest.mark.parametrize("name", CHEAP)

@@ -191,3 +191,23 @@ def test_shared_titles_counts_organisations_per_title(spark):
             expected[title] = (schools | {school}, n + 1, volume + (size or 0))
     assert got == {t: (len(s), n, v) for t, (s, n, v) in expected.items() if len(s) >= 2}
     assert got == {"Alpha": (2, 3, 129), "Beta": (3, 5, 38)}
+
+
+def test_hourly_activity_fills_every_weekday_and_hour(spark):
+    rows = [
+        (1, "A", "T", "u1", ts("2024-01-01 09:15:00"), 10),   # a Monday
+        (2, "A", "T", "u1", ts("2024-01-08 09:59:59"), None),  # the next Monday
+        (3, "A", "T", "u2", ts("2024-01-07 23:00:00"), 5),    # a Sunday
+        (4, "A", "T", "u2", None, 7),
+        (5, "B", "T", "u3", None, 1),
+        (6, "", "T", "u4", ts("2024-01-01 09:00:00"), 100),
+    ]
+    edits = edits_frame(spark, rows, EDGE_COLUMNS)
+    got = {(r.school, r.weekday, r.hour): (r.edits, r.volume) for r in timeline.hourly_activity(edits).collect()}
+    expected = {(s, d, h): (0, 0) for s in ("A", "B") for d in range(1, 8) for h in range(24)}
+    for _, school, _, _, when, size in rows:
+        if school and when is not None:
+            n, v = expected[(school, when.isoweekday(), when.hour)]
+            expected[(school, when.isoweekday(), when.hour)] = (n + 1, v + (size or 0))
+    assert got == expected
+    assert got[("A", 1, 9)] == (2, 10) and got[("A", 7, 23)] == (1, 5)
