@@ -210,3 +210,20 @@ def hourly_activity(edits: DataFrame) -> DataFrame:
                      F.lit(0).cast("bigint").alias("volume")))
     return (seen.unionByName(zeros).groupBy("school", "weekday", "hour")
             .agg(F.sum("edits").cast("bigint").alias("edits"), F.sum("volume").cast("bigint").alias("volume")))
+
+
+def first_and_last_edit_per_title(edits: DataFrame) -> DataFrame:
+    """``school, title, edits, first_edit, last_edit, span_days`` for every edited title.
+
+    Separates one-off edits from long-running attention. ``edits`` counts all
+    of the school's edits of the title; the times come from timed edits only
+    (NULL when none is timed), and ``span_days`` is the number of UTC calendar
+    days from the first edit's date to the last's. NULL titles are left out.
+    One partial aggregate per (school, title) precedes the only shuffle.
+    """
+    t = F.col("timestamp")
+    per = (known_schools_only(edits).filter(F.col("title").isNotNull())
+           .groupBy("school", "title")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("edits"),
+                F.min(t).alias("first_edit"), F.max(t).alias("last_edit")))
+    return per.withColumn("span_days", F.datediff(F.to_date("last_edit"), F.to_date("first_edit")))

@@ -199,6 +199,11 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.hourly_activity(_edits(spark, data_dir))
 
 
+def first_and_last_edit_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation and title: edits, first and latest edit time, and the days between."""
+    return timeline.first_and_last_edit_per_title(_edits(spark, data_dir))
+
+
 def yearly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative summed size and edit count per organisation, 2001 to 2025."""
     return timeline.yearly_timeline(_edits(spark, data_dir))

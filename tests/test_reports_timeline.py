@@ -211,3 +211,28 @@ def test_hourly_activity_fills_every_weekday_and_hour(spark):
             expected[(school, when.isoweekday(), when.hour)] = (n + 1, v + (size or 0))
     assert got == expected
     assert got[("A", 1, 9)] == (2, 10) and got[("A", 7, 23)] == (1, 5)
+
+
+def test_first_and_last_edit_per_title_spans_calendar_days(spark):
+    rows = [
+        (1, "A", "T", "u1", ts("2020-12-31 23:59:59"), 1),
+        (2, "A", "T", "u1", ts("2021-01-01 00:00:00"), 1),
+        (3, "A", "T", "u1", ts("2021-01-01 00:00:00"), 1),
+        (4, "A", "T", "u2", None, 1),
+        (5, "A", "U", "u2", None, 1),
+        (6, "B", "T", "u3", ts("2019-05-05 12:00:00"), 1),
+        (7, "B", None, "u3", ts("2019-05-05 12:00:00"), 1),
+        (8, None, "T", "u4", ts("2000-01-01 00:00:00"), 1),
+    ]
+    edits = edits_frame(spark, rows, EDGE_COLUMNS)
+    got = {(r.school, r.title): (r.edits, r.first_edit, r.last_edit, r.span_days)
+           for r in timeline.first_and_last_edit_per_title(edits).collect()}
+    expected = {}
+    for _, school, title, _, when, _ in rows:
+        if school and title is not None:
+            n, times = expected.get((school, title), (0, []))
+            expected[(school, title)] = (n + 1, times + ([when] if when else []))
+    brute = {k: (n, min(t) if t else None, max(t) if t else None,
+                 (max(t).date() - min(t).date()).days if t else None) for k, (n, t) in expected.items()}
+    assert got == brute
+    assert got[("A", "T")][3] == 1 and got[("A", "U")] == (1, None, None, None)
