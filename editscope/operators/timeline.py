@@ -160,33 +160,53 @@ def yearly_activity(edits: DataFrame, start: int = START, end: int = END) -> Dat
                                              F.sum("volume").cast("bigint").alias("volume"))
 
 
-def new_titles_per_year(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
-    """``year, school, new_titles, titles``: titles first edited in the year, and all edited in it.
-
-    Separates breadth of interest from repeat editing. A title's first year
-    counts all of the school's timed edits of it, also those before ``start``;
-    NULL titles and untimed edits count nowhere. One partial aggregate per
-    (school, title) keeps a title's distinct years (at most one per calendar
-    year), so a hot school or title costs one row per task before the shuffle.
-    Every school with any edit gets a row for each year of the range.
+def _first_year_counts(edits: DataFrame, key: str, start: int, end: int) -> DataFrame:
+    """``year, school, new, seen`` per school and year for the distinct values of ``key``.
+
+    ``seen`` counts the values with a timed edit in the year and ``new`` those
+    whose first timed edit at the school falls in it (earlier years than
+    ``start`` included). NULL values and untimed edits count nowhere. One
+    partial aggregate per (school, value) keeps the value's distinct years (at
+    most one per calendar year), so a hot school or value costs one row per
+    task before the shuffle. Every school with any edit gets each year.
     """
     y = F.year(F.col("timestamp"))
-    per_title = (known_schools_only(edits)
-                 .groupBy("school", "title")
+    per_value = (known_schools_only(edits)
+                 .groupBy("school", key)
                  .agg(F.min(y).alias("_first"), F.collect_set(y).alias("_years")))
     items = F.filter(
         F.transform("_years", lambda v: F.struct(
             v.cast("bigint").alias("year"),
-            (v == F.col("_first")).cast("bigint").alias("new_titles"),
-            F.lit(1).cast("bigint").alias("titles"))),
-        lambda x: F.col("title").isNotNull() & (x["year"] >= start) & (x["year"] <= end))
-    seen = per_title.select("school", F.explode(items).alias("_i")).select("school", "_i.*")
-    zeros = (year_school_grid(per_title.select("school").distinct(), start, end)
-             .select("year", "school", F.lit(0).cast("bigint").alias("new_titles"),
-                     F.lit(0).cast("bigint").alias("titles")))
+            (v == F.col("_first")).cast("bigint").alias("new"),
+            F.lit(1).cast("bigint").alias("seen"))),
+        lambda x: F.col(key).isNotNull() & (x["year"] >= start) & (x["year"] <= end))
+    seen = per_value.select("school", F.explode(items).alias("_i")).select("school", "_i.*")
+    zeros = (year_school_grid(per_value.select("school").distinct(), start, end)
+             .select("year", "school", F.lit(0).cast("bigint").alias("new"), F.lit(0).cast("bigint").alias("seen")))
     return (seen.unionByName(zeros).groupBy("year", "school")
-            .agg(F.sum("new_titles").cast("bigint").alias("new_titles"),
-                 F.sum("titles").cast("bigint").alias("titles")))
+            .agg(F.sum("new").cast("bigint").alias("new"), F.sum("seen").cast("bigint").alias("seen")))
+
+
+def new_titles_per_year(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
+    """``year, school, new_titles, titles``: titles first edited in the year, and all edited in it.
+
+    Separates breadth of interest from repeat editing. A title's first year
+    counts all of the school's timed edits of it, also those before ``start``.
+    """
+    counts = _first_year_counts(edits, "title", start, end)
+    return counts.select("year", "school", F.col("new").alias("new_titles"), F.col("seen").alias("titles"))
+
+
+def returning_editors_per_year(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
+    """``year, school, editors, new_editors, returning_editors`` per school and year.
+
+    Shows whether a network's editing comes from the same addresses year
+    after year: ``returning_editors`` edited from the school in an earlier
+    year (also before ``start``), ``new_editors`` did not.
+    """
+    counts = _first_year_counts(edits, "user", start, end)
+    return counts.select("year", "school", F.col("seen").alias("editors"), F.col("new").alias("new_editors"),
+                         (F.col("seen") - F.col("new")).alias("returning_editors"))
 
 
 def hourly_activity(edits: DataFrame) -> DataFrame:

@@ -204,6 +204,11 @@ def first_and_last_edit_per_title(spark: SparkSession, data_dir: str) -> DataFra
     return timeline.first_and_last_edit_per_title(_edits(spark, data_dir))
 
 
+def returning_editors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation and year: editing addresses, split into first-time and returning."""
+    return timeline.returning_editors_per_year(_edits(spark, data_dir))
+
+
 def yearly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative summed size and edit count per organisation, 2001 to 2025."""
     return timeline.yearly_timeline(_edits(spark, data_dir))

@@ -21,7 +21,8 @@ CHEAP = ["attribute_edits", "top_articles", "yearly_timeline", "rule_coverage",
          "normalize_contribs", "load_coordinates", "scaled_points", "search_titles", "article_stats",
          "school_shares", "validate_edits", "collection_state", "first_per_revision", "edits_as_of",
          "new_titles_per_year", "rule_yield_per_run", "shared_titles",
-         "hourly_activity", "first_and_last_edit_per_title"]
+         "hourly_activity", "first_and_last_edit_per_title",
+         "returning_editors_per_year"]
 
 
 @pytest.mark.parametrize("name", CHEAP)

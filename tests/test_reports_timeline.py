@@ -236,3 +236,28 @@ def test_first_and_last_edit_per_title_spans_calendar_days(spark):
                  (max(t).date() - min(t).date()).days if t else None) for k, (n, t) in expected.items()}
     assert got == brute
     assert got[("A", "T")][3] == 1 and got[("A", "U")] == (1, None, None, None)
+
+
+def test_returning_editors_per_year_against_brute_force(spark):
+    rows = EDGE_ROWS + [
+        (30, "A", "X", "u1", ts("1998-02-02 00:00:00"), 1),
+        (31, "A", "X", "u9", ts("1999-03-03 00:00:00"), 1),
+        (32, "A", "X", "u1", ts("1999-04-04 00:00:00"), 1),
+        (33, "A", "X", None, ts("1999-04-04 00:00:00"), 1),
+        (34, "B", "X", "u1", ts("1999-05-05 00:00:00"), 1),
+    ]
+    edits = edits_frame(spark, rows, EDGE_COLUMNS)
+    got = {(r.school, r.year): (r.editors, r.new_editors, r.returning_editors)
+           for r in timeline.returning_editors_per_year(edits, 1997, 2003).collect()}
+    timed = [(s, u, w.year) for _, s, _, u, w, _ in rows if s and u is not None and w is not None]
+    first = {}
+    for s, u, y in timed:
+        first[(s, u)] = min(y, first.get((s, u), y))
+    expected = {}
+    for s in {r[1] for r in rows if r[1]}:
+        for y in range(1997, 2004):
+            users = {u for s2, u, y2 in timed if s2 == s and y2 == y}
+            new = sum(1 for u in users if first[(s, u)] == y)
+            expected[(s, y)] = (len(users), new, len(users) - new)
+    assert got == expected
+    assert got[("A", 1999)] == (2, 1, 1)
