@@ -247,3 +247,25 @@ def first_and_last_edit_per_title(edits: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).cast("bigint").alias("edits"),
                 F.min(t).alias("first_edit"), F.max(t).alias("last_edit")))
     return per.withColumn("span_days", F.datediff(F.to_date("last_edit"), F.to_date("first_edit")))
+
+
+def category_yearly_activity(edits: DataFrame, start: int = START, end: int = END) -> DataFrame:
+    """``year, category, edits, volume`` made within each year, per rule category, zero-filled.
+
+    Compares how the parts of an organisation's network (main campus,
+    residences, labs) contribute over time. Edits without a category or a
+    time, or outside ``start..end``, are left out; every category with any
+    edit gets each year. One partial aggregate per (category, year) precedes
+    the shuffle.
+    """
+    y = F.year(F.col("timestamp")).cast("bigint")
+    base = edits.filter(F.col("category").isNotNull())
+    seen = (base.filter(y.between(start, end))
+            .select("category", y.alias("year"), F.lit(1).cast("bigint").alias("edits"),
+                    F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("volume")))
+    years = F.sequence(F.lit(start).cast("bigint"), F.lit(end).cast("bigint"))
+    zeros = (base.select("category").distinct()
+             .select("category", F.explode(years).alias("year"),
+                     F.lit(0).cast("bigint").alias("edits"), F.lit(0).cast("bigint").alias("volume")))
+    return (seen.unionByName(zeros).groupBy("year", "category")
+            .agg(F.sum("edits").cast("bigint").alias("edits"), F.sum("volume").cast("bigint").alias("volume")))

@@ -209,6 +209,11 @@ def returning_editors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.returning_editors_per_year(_edits(spark, data_dir))
 
 
+def category_yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits and summed size per rule category made within each year, 2001 to 2025."""
+    return timeline.category_yearly_activity(_edits(spark, data_dir))
+
+
 def yearly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative summed size and edit count per organisation, 2001 to 2025."""
     return timeline.yearly_timeline(_edits(spark, data_dir))

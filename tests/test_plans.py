@@ -22,7 +22,7 @@ CHEAP = ["attribute_edits", "top_articles", "yearly_timeline", "rule_coverage",
          "school_shares", "validate_edits", "collection_state", "first_per_revision", "edits_as_of",
          "new_titles_per_year", "rule_yield_per_run", "shared_titles",
          "hourly_activity", "first_and_last_edit_per_title",
-         "returning_editors_per_year"]
+         "returning_editors_per_year", "category_yearly_activity"]
 
 
 @pytest.mark.parametrize("name", CHEAP)

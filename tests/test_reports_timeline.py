@@ -261,3 +261,25 @@ def test_returning_editors_per_year_against_brute_force(spark):
             expected[(s, y)] = (len(users), new, len(users) - new)
     assert got == expected
     assert got[("A", 1999)] == (2, 1, 1)
+
+
+def test_category_yearly_activity_against_brute_force(spark):
+    columns = ["revid", "category", "title", "user", "timestamp", "size"]
+    rows = [
+        (1, "A_Main", "T", "u1", ts("2001-01-01 00:00:00"), 10),
+        (2, "A_Main", "T", "u1", ts("2001-12-31 23:59:59"), None),
+        (3, "A_Lab", "T", "u2", ts("2002-06-01 00:00:00"), 3),
+        (4, "A_Lab", "T", "u2", None, 5),
+        (5, None, "T", "u3", ts("2002-06-01 00:00:00"), 7),
+        (6, "B_Res", "T", "u4", ts("1990-01-01 00:00:00"), 1),
+    ]
+    edits = edits_frame(spark, rows, columns)
+    got = {(r.category, r.year): (r.edits, r.volume)
+           for r in timeline.category_yearly_activity(edits, 2001, 2003).collect()}
+    expected = {(c, y): (0, 0) for c in ("A_Main", "A_Lab", "B_Res") for y in range(2001, 2004)}
+    for _, cat, _, _, when, size in rows:
+        if cat is not None and when is not None and 2001 <= when.year <= 2003:
+            n, v = expected[(cat, when.year)]
+            expected[(cat, when.year)] = (n + 1, v + (size or 0))
+    assert got == expected
+    assert got[("A_Main", 2001)] == (2, 10)
