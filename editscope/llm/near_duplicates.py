@@ -91,20 +91,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs (a, b, shingles_a, shingles_b) whose full sets are similar enough."""
-    for batch in batches:
-        sides = [(c.values.to_numpy(), c.offsets.to_numpy()) for c in batch.columns[2:]]
-        linked = np.zeros(len(batch), bool)
-        for i in range(len(batch)):
-            x, y = (values[offsets[i]:offsets[i + 1]] for values, offsets in sides)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            linked[i] = 100 * both >= percent * (len(x) + len(y) - both)
-        yield batch.select([0, 1]).filter(pa.array(linked))
+        for first in range(0, len(batch), _BLOCK):
+            rows = batch.slice(first, _BLOCK)
+            sets = [s.view(np.int64) for s in shingle_sets(rows.column(1))]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
 def _across_components(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -159,10 +149,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = spark.read.schema("id bigint, shingles array<bigint>").parquet(store)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
                 .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-                .select("a", "b", "shingles_a", "shingles_b")
-                .mapInArrow(lambda batches: _confirm(batches, percent), "a bigint, b bigint").checkpoint())
+                .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both))
+                .select("a", "b").checkpoint())
 
     links = confirmed(members.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
     found = connected_components(links)
