@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscope.schemas import ARTICLE_LIST_SCHEMA
 
 # The source's timestamp form: YYYY-MM-DDTHH:MM:SSZ, always UTC.
-UTC_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+UTC_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)Z\z"
 # (1-based start, length) of year, month, day, hour, minute and second in that form.
 _UTC_FIELDS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
 
@@ -22,6 +22,10 @@ _DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 LEADING_NUMBER_PATTERN = "^" + _LEADING_BLANKS + "(" + _DECIMAL + ")"
 
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+PARSED_BYTES = 16 << 20  # JSON texts up to this size can always be parsed
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -30,7 +34,7 @@ def parse_utc(text) -> Column:
     """Source timestamp text to TIMESTAMP_NTZ holding UTC.
 
     Anything not exactly ``YYYY-MM-DDTHH:MM:SSZ`` of a real instant (empty
-    text, ``0000-00-00T00:00:00Z``, 30 February, trailing blanks) is NULL.
+    text, ``0000-00-00T00:00:00Z``, 30 February, second 60, trailing blanks or line breaks) is NULL.
     The result does not depend on the session time zone.
     """
     t = _col(text)
@@ -89,8 +93,25 @@ def leading_float(c) -> Column:
 
 
 def is_json(c) -> Column:
-    """True when the text is one valid JSON value, false otherwise (NULL is not JSON)."""
-    return F.coalesce(F.try_parse_json(_col(c)).isNotNull(), F.lit(False))
+    """True when the text is exactly one valid JSON value, false otherwise (NULL is not JSON).
+
+    The text is judged as the first of two array members, so anything after the
+    first value makes it invalid. Objects may repeat a key, which needs
+    ``REPEATED_KEYS_SETTING`` in the session (see ``allow_repeated_keys``). A
+    well-formed value beyond the engine's size limit raises an error rather than
+    passing for invalid.
+    """
+    pair = F.concat(F.lit("["), _col(c), F.lit(",0]"))
+    single = F.coalesce(F.json_array_length(pair) == 2, F.lit(False))
+    too_long = F.octet_length(_col(c)) > PARSED_BYTES
+    return (F.when(~single, F.lit(False)).when(F.try_parse_json(pair).isNotNull(), F.lit(True))
+            .when(too_long, F.raise_error(F.lit("JSON text is too long to be parsed")).cast("boolean")).otherwise(F.lit(False)))
+
+
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the session of ``df`` accept JSON objects that repeat a key; returns ``df``."""
+    df.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    return df
 
 
 def is_json_array(c) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscope.functions import diff_url, is_json_array, school_of
+from editscope.functions.columns import allow_repeated_keys
 from editscope.operators.ordering import number_rows
 from editscope.operators.reports import known_schools_only
 from editscope.functions.columns import UTC_TEXT_PATTERN, parse_utc
@@ -90,6 +91,7 @@ def validate_edits(raw_edits: DataFrame) -> DataFrame:
     filled = lambda c: c.isNotNull() & (c != "")
     mismatch = filled(school) & filled(category) & (school != school_of(category))
     tags = F.col("tags")
+    allow_repeated_keys(raw_edits)
     bad_tags = tags.isNotNull() & ~is_json_array(tags)
     bad_flag = F.lit(False)
     for name in ("minor", "bot", "new", "top"):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscope.functions import is_json
+from editscope.functions.columns import allow_repeated_keys
 from editscope.schemas import BODY_SCHEMA
 
 ENVELOPE = ["run_id", "priority", "category", "prefix", "page_no", "landed_at"]
@@ -31,6 +32,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     if "status" in pages.columns and "p" in pages.columns:
         return pages
+    allow_repeated_keys(pages)
     valid = is_json("body")
     has_error = F.coalesce(F.array_contains(F.json_object_keys("body"), "error"), F.lit(False))
     p = F.from_json("body", BODY_SCHEMA)
