@@ -54,7 +54,7 @@ def _fold(c: Column, ignore_case: bool) -> Column:
 def _rule_lengths(rules: DataFrame) -> tuple[list[int], int]:
     """Distinct prefix lengths of a rule table and its row count (one small action)."""
     stats = rules.groupBy(F.length("prefix").alias("n")).count().collect()
-    lengths = sorted(r["n"] for r in stats if r["n"] is not None and r["n"] > 0)
+    lengths = sorted(r["n"] for r in stats if r["n"] is not None and r["n"] >= 0)
     return lengths, sum(r["count"] for r in stats)
 
 
@@ -64,7 +64,7 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 def _rule_lookup(rules: DataFrame, ignore_case: bool) -> tuple[DataFrame, list[int], int]:
     """One row per (prefix length, folded prefix) holding the best rule among equal
-    prefixes, with the distinct positive lengths and the row count.
+    prefixes, with the distinct lengths and the row count.
 
     The lookup is derived from the rule table once and checkpointed, so the
     one-join-per-length plan reads it from storage instead of re-deriving the
@@ -75,7 +75,7 @@ def _rule_lookup(rules: DataFrame, ignore_case: bool) -> tuple[DataFrame, list[i
               .agg(F.min(F.struct("priority", "category")).alias("_win"))
               .checkpoint(eager=True))
     stats = lookup.groupBy("_len").count().collect()
-    lengths = sorted(r["_len"] for r in stats if r["_len"] is not None and r["_len"] > 0)
+    lengths = sorted(r["_len"] for r in stats if r["_len"] is not None and r["_len"] >= 0)
     return lookup, lengths, sum(r["count"] for r in stats)
 
 
@@ -175,7 +175,7 @@ def shadowed_rules(rules: DataFrame, ignore_case: bool = True) -> DataFrame:
     """
     heads = rules.select(
         "priority", "prefix", "category",
-        F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length("prefix"), F.lit(1))),
+        F.explode(F.transform(F.sequence(F.lit(0), F.length("prefix")),
                               lambda i: _fold(F.col("prefix").substr(F.lit(1), i), ignore_case))).alias("_head"))
     earlier = rules.select(F.col("priority").alias("_sp"), F.col("category").alias("_sc"),
                            _fold(F.col("prefix"), ignore_case).alias("_head"))

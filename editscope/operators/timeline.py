@@ -253,13 +253,13 @@ def category_yearly_activity(edits: DataFrame, start: int = START, end: int = EN
     """``year, category, edits, volume`` made within each year, per rule category, zero-filled.
 
     Compares how the parts of an organisation's network (main campus,
-    residences, labs) contribute over time. Edits without a category or a
-    time, or outside ``start..end``, are left out; every category with any
+    residences, labs) contribute over time. Edits without a category (missing or
+    empty) or a time, or outside ``start..end``, are left out; every category with any
     edit gets each year. One partial aggregate per (category, year) precedes
     the shuffle.
     """
     y = F.year(F.col("timestamp")).cast("bigint")
-    base = edits.filter(F.col("category").isNotNull())
+    base = edits.filter(F.col("category") != "")
     seen = (base.filter(y.between(start, end))
             .select("category", y.alias("year"), F.lit(1).cast("bigint").alias("edits"),
                     F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("volume")))
