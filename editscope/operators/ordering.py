@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editscope.session import checkpoint_root
+from editscope.session import broadcast_small, checkpoint_root
 
 _PART, _LOCAL = "_part", "_local"
 
@@ -39,7 +39,7 @@ def number_rows(df: DataFrame, order: list[Column], group_by: list[str] | None =
     offsets = counts.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate([_PART] + groups)],
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), "_start")
     cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate([_PART] + groups)]
-    joined = tagged.join(offsets, cond, "inner")
+    joined = tagged.join(broadcast_small(offsets), cond, "inner")
     pos = (F.col("_before") + (F.col(_LOCAL) - F.col("_start")) + 1).cast("bigint")
     return joined.select(*df.columns, pos.alias(name))
 
@@ -64,5 +64,5 @@ def running_total(df: DataFrame, value: str, order: list[Column], group_by: list
     local = Window.partitionBy(_PART, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inside = tagged.withColumn("_in", F.sum(value).over(local))
     cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate([_PART] + groups)]
-    joined = inside.join(offsets, cond, "inner")
+    joined = inside.join(broadcast_small(offsets), cond, "inner")
     return joined.select(*df.columns, (F.col("_before") + F.col("_in")).cast("bigint").alias(name))

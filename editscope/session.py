@@ -5,7 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Rows of a narrow table that every task can hold.
+BROADCAST_ROWS = 1_000_000
 
 # Settings every editscope job expects: adaptive execution for runtime
 # re-planning (partition coalescing, skew splits, broadcast conversion),
@@ -60,6 +64,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def broadcast_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` computed once, marked for broadcast when it has at most ``limit`` rows."""
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job's outputs under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

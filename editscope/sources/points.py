@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from editscope.functions import leading_float
 from editscope.functions.columns import LEADING_NUMBER_PATTERN, _LEADING_BLANKS
+from editscope.session import broadcast_small
 
 # White space removed around the whole text, line breaks included.
 _BLANK_LINE = "^" + _LEADING_BLANKS + "$"
@@ -35,7 +36,7 @@ def point_lines(coord_lines: DataFrame) -> DataFrame:
     bounds = (lines.filter(~F.col("text").rlike(_BLANK_LINE))
               .groupBy("file_name")
               .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last")))
-    joined = lines.join(bounds, "file_name")
+    joined = lines.join(broadcast_small(bounds), "file_name")
     body = joined.filter((F.col("line_no") > F.col("_first")) & (F.col("line_no") <= F.col("_last")))
     line = F.when(F.col("line_no") == F.col("_last"),
                   F.regexp_replace("text", _TRAILING_BLANKS, "")).otherwise(F.col("text"))
