@@ -97,10 +97,17 @@ class EditStore:
         return self.spark.read.parquet(self._layer_path(layer_id, kind))
 
     def quarantine(self, bad_pages: DataFrame, layer_id: str) -> None:
-        bad_pages.write.mode("append").parquet(f"{self.root}/quarantine/layer={layer_id}")
+        self._add_unseen(bad_pages, "quarantine", layer_id)
 
     def set_aside(self, keyless: DataFrame, layer_id: str) -> None:
-        keyless.write.mode("append").parquet(f"{self.root}/keyless/layer={layer_id}")
+        self._add_unseen(keyless, "keyless", layer_id)
+
+    def _add_unseen(self, rows: DataFrame, side: str, layer_id: str) -> None:
+        """Write the rows that a side table does not hold yet, so a repeated or replayed batch adds nothing."""
+        path = f"{self.root}/{side}"
+        rows.limit(0).write.mode("ignore").parquet(f"{path}/layer={_EMPTY_LAYER}")
+        held = self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        rows.exceptAll(held).write.mode("append").parquet(f"{path}/layer={layer_id}")
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/quarantine")

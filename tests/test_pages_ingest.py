@@ -104,7 +104,7 @@ def test_ingest_appends_unseen_once(spark, tmp_path):
     again = ingest_pages(store, pages_frame(spark))
     assert store.layer(again).count() == 0
     assert sorted(r.revid for r in store.read().collect()) == [10, 11, 12, 13]
-    assert store.quarantined().count() == 8 and store.keyless().count() == 2
+    assert store.quarantined().count() == 4 and store.keyless().count() == 1
 
 
 def test_totals_progress_and_state(spark):
