@@ -87,10 +87,14 @@ def _word_scores(model: LanguageModel, codes: np.ndarray, start: np.ndarray, end
     at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
     scores = model.word_scores[at]
     unseen = np.flatnonzero(model.words[at] != hashes)
+    # Only the unseen words' letters go on, as a text of their own.
+    codes = codes[_inside(start[unseen], end[unseen], 1)[0]]
+    end = np.cumsum(end[unseen] - start[unseen])
+    start = np.concatenate(([0], end[:-1]))[:len(unseen)]
     for size in GRAMS:
         if not len(unseen):
             break
-        place, run = _inside(start[unseen], end[unseen], size)
+        place, run = _inside(start, end, size)
         slots = (gram_hashes(codes, size)[place] >> np.uint64(46)).astype(np.int64)
         known, table = model.grams[size]
         held = known[slots]
@@ -99,7 +103,7 @@ def _word_scores(model: LanguageModel, codes: np.ndarray, start: np.ndarray, end
         for k in range(len(model.languages)):
             total = np.bincount(run, table[slots, k], minlength=len(unseen))
             scores[unseen, k] = np.where(count, total / np.maximum(count, 1), 0.0)
-        unseen = unseen[count == 0]
+        start, end, unseen = start[count == 0], end[count == 0], unseen[count == 0]
     return scores
 
 
