@@ -93,6 +93,16 @@ class Passages:
             yield int(t), int(i), int((b - 1) * self.band - reach)
 
 
+def _unchanged(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> int | None:
+    """Where the passage stands without any edit on one of ``width`` diagonals from ``first``; most copies do."""
+    low = max(0, first)
+    region, wanted = text[low:max(low, first + width + len(passage))].tobytes(), passage.tobytes()
+    at = region.find(wanted)
+    while at % passage.itemsize and at >= 0:
+        at = region.find(wanted, at + 1)
+    return low + at // passage.itemsize if at >= 0 else None
+
+
 def _align(passage: np.ndarray, text: np.ndarray, first: int, width: int, free: bool) -> tuple[int, int]:
     """(fewest edits, end in the text) of the passage over ``width`` diagonals from ``first``.
 
@@ -121,6 +131,10 @@ def _search(passages: Passages):
                 best: dict[tuple[int, int, int], tuple[int, int]] = {}
                 for t, i, first in passages.regions(plain, inner):
                     text, passage = plain[inner[t]:inner[t + 1]], passages.texts[i]
+                    exact = _unchanged(passage, text, first, 2 * passages.band)
+                    if exact is not None:
+                        best[t, i, exact + len(passage)] = (0, exact)
+                        continue
                     edits, end = _align(passage, text, first, 2 * passages.band, True)
                     if edits <= passages.budget[i]:
                         # The same alignment backwards from its end gives the start.
