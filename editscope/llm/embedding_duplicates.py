@@ -32,6 +32,7 @@ TOP_SAMPLE = 20_000   # vectors that shape the top levels, over all labels
 TOP_NODES = 64        # per label at most
 CHUNK = 2_000         # vectors of a node compared in one task
 LEAF = 32
+BLOCK = 512           # vectors measured against all centres at once
 _SLACK = 1e-6         # rounding of distances, far above double precision
 
 
@@ -67,34 +68,60 @@ def net(points: np.ndarray, radius: float, most: int | None = None) -> tuple[np.
     return np.array(centres, np.int64), owner
 
 
+def cover(points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``net``, for any number of centres: points are taken in order, a block at a time."""
+    centres: list[int] = []
+    for first in range(0, len(points), BLOCK):
+        block = points[first:first + BLOCK]
+        free = np.flatnonzero(_distances(block, points[centres]).min(axis=1, initial=np.inf) > radius)
+        near = _distances(block[free], block[free]) <= radius
+        still = np.ones(len(free), bool)
+        for k in range(len(free)):
+            if still[k]:
+                centres.append(first + int(free[k]))
+                still &= ~near[k]
+    owner = [_distances(points[k:k + BLOCK], points[centres]).argmin(axis=1) for k in range(0, len(points), BLOCK)]
+    return np.array(centres, np.int64), np.concatenate(owner)
+
+
 class Node:
-    """A cover-tree node: its centre, the radius that covers its rows, and its children at half the level's radius."""
+    """A cover-tree node: its centre, the radius that covers its rows, and its children at half the level's radius.
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray, radius: float = 1.0):
+    The first row is the centre. A node within ``limit`` of it is a leaf: most of
+    its vectors are links of each other, so splitting it would prune nothing.
+    """
+
+    def __init__(self, points: np.ndarray, rows: np.ndarray, limit: float, radius: float = 1.0):
         self.rows, own = rows, points[rows]
         self.centre = own[0]
-        self.reach = float(_distances(own, own[:1]).max())
-        self.children = []
-        while len(rows) > LEAF and self.reach > _SLACK and not self.children:
-            centres, owner = net(own, radius)
+        self.reach = float(_distances(own, own[:1]).max()) if len(rows) > 1 else 0.0
+        self.children = [self]
+        while len(rows) > LEAF and self.reach > max(limit, _SLACK) and len(self.children) == 1:
+            centres, owner = cover(own, radius)
             if len(centres) > 1:
-                self.children = [Node(points, rows[owner == k], radius / 2) for k in range(len(centres)) if (owner == k).any()]
+                owner[centres] = np.arange(len(centres))
+                order = np.lexsort((np.arange(len(rows)) != centres[owner], owner))
+                groups = np.split(rows[order], np.cumsum(np.bincount(owner))[:-1])
+                self.children = [Node(points, group, limit, radius / 2) for group in groups]
             radius /= 2
+        self.centres = np.stack([c.centre for c in self.children])
+        self.reaches = np.array([c.reach for c in self.children])
 
 
 def close_leaves(a: Node, b: Node, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row groups of two trees that may hold pairs within ``limit``."""
+    """Row groups of two trees that may hold pairs within ``limit``.
+
+    A pair of nodes is replaced by the pairs of their children that pass the
+    bound, all tested by one matrix product. A leaf is its own only child.
+    """
     stack = [(a, b)]
     while stack:
         x, y = stack.pop()
-        if np.sqrt(max(0.0, 2 - 2 * float(x.centre @ y.centre))) > x.reach + y.reach + limit + _SLACK:
-            continue
-        if not x.children and not y.children:
+        if x.children[0] is x and y.children[0] is y:
             yield x.rows, y.rows
-        elif not y.children or (x.children and x.reach >= y.reach):
-            stack += [(c, y) for c in x.children]
-        else:
-            stack += [(x, c) for c in y.children]
+            continue
+        close = _distances(x.centres, y.centres) <= x.reaches[:, None] + y.reaches + limit + _SLACK
+        stack += [(x.children[i], y.children[j]) for i, j in zip(*np.nonzero(close))]
 
 
 def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -107,21 +134,18 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
         return pd.DataFrame({"id": [], "n_links": [], "group": []})
     points = [np.stack(s.unit.to_numpy()) for s in sides]
     counts = [s.copies.to_numpy(np.int64) for s in sides]
-    links = [np.zeros(len(p), np.int64) for p in points]
-    trees = [Node(p, np.arange(len(p))) for p in points]
-    pairs = []
-    for x, y in close_leaves(*trees, float(np.sqrt(2 - 2 * cosine))):
+    limit = float(np.sqrt(2 - 2 * cosine))
+    trees = [Node(p, np.arange(len(p)), limit) for p in points[:1 if same else 2]]
+    pairs = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for x, y in close_leaves(trees[0], trees[-1], limit):
         i, j = np.nonzero(points[0][x] @ points[1][y].T >= cosine)
-        i, j = x[i], y[j]
-        if same:
-            i, j = i[i != j], j[i != j]
-        np.add.at(links[0], i, counts[1][j])
-        if not same:
-            np.add.at(links[1], j, counts[0][i])
-        pairs.append((i, j))
+        pairs.append((x[i], y[j]))
+    i, j = (np.concatenate(side) for side in zip(*pairs))
+    if same:
+        i, j = i[i != j], j[i != j]
+    links = [np.bincount(i, counts[1][j], len(points[0])), np.bincount(j, counts[0][i], len(points[1]))]
     ids = np.concatenate([s.id.to_numpy(np.int64) for s in sides])
-    i = np.concatenate([np.empty(0, np.int64), *[p[0] for p in pairs]])
-    j = np.concatenate([np.empty(0, np.int64), *[p[1] for p in pairs]]) + len(points[0])
+    j = j + len(points[0])
     if same:
         i, j = np.concatenate((i, i)), np.concatenate((j, j - len(points[0])))
     group, before = ids.copy(), None
@@ -129,7 +153,7 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
         before = group.copy()
         np.minimum.at(group, i, before[j])
         np.minimum.at(group, j, before[i])
-    out = pd.DataFrame({"id": ids, "n_links": np.concatenate(links), "group": group})[: len(points[0]) if same else None]
+    out = pd.DataFrame({"id": ids, "n_links": np.concatenate(links).astype(np.int64), "group": group})[: len(points[0]) if same else None]
     return out[out.n_links > 0]
 
 
