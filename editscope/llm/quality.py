@@ -94,12 +94,13 @@ def train_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     without a label are ignored, and a null text is empty. Without rows all weights are zero.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1))
-    share = min(1.0, max_rows / max(1, rows.count()))
+    many = rows.count()
+    share = min(1.0, max_rows / max(1, many))
     draw = F.xxhash64(F.col(id_col), F.lit(11))
     drawn = rows.where(F.pmod(draw, F.lit(1 << 30)) < int(share * (1 << 30)))
     vectors = (drawn.select(draw.alias("draw"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
                .mapInArrow(_vectors, "draw bigint, label int, index array<int>, value array<float>"))
-    found = vectors.repartition(1).mapInPandas(_fit, "feature int, weight double").toPandas() if rows.take(1) else pd.DataFrame({"feature": [], "weight": []})
+    found = vectors.repartition(1).mapInPandas(_fit, "feature int, weight double").toPandas() if many else pd.DataFrame({"feature": [], "weight": []})
     weights = np.zeros(1 << BITS, np.float32)
     weights[found.feature.to_numpy(np.int64)] = found.weight
     return weights
