@@ -3,8 +3,9 @@
 Three known forms are found by pattern. Beyond them, every long run of key
 characters is a candidate: a window slides over it, and the Shannon entropy of
 the window's characters is kept up to date from the counts of the character that
-enters and the one that leaves. Windows above the limit of the candidate's
-character class give a span, unless an allow-list pattern explains the string.
+enters and the one that leaves. Windows above the limit of their own character
+class give a span, so a name or path joined to a key does not hide it. Parts that
+hold a placeholder end a candidate, and an allow-list explains whole candidates.
 
 Positions count code points; the end is exclusive.
 """
@@ -22,15 +23,18 @@ HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Placeholders explain the part between separators that they stand in, and no other.
+# The last two are the parts of a well-known sample key that do not say so themselves.
+PLACEHOLDER = r"(?i:example|sample|placeholder|changeme|xxxx|0123456789|abcdefgh|wJalrXUtnFEMI|K7MDENG)"
+CANDIDATE = (r"(?<![A-Za-z0-9+])(?=[A-Za-z0-9+/_=-]{20})"
+             rf"(?:[/_=-]|(?<![A-Za-z0-9+])(?![A-Za-z0-9+]*{PLACEHOLDER})[A-Za-z0-9+]++)++")
 # Character classes in order: pattern, and bits per character that are suspicious.
 # Twenty random characters have about 3.3 bits with 16 symbols and 4.0 with 64;
 # runs of digits (numbers, times) never reach their limit.
 CLASSES = ((r"^[0-9]+$", 9.0), (r"^([0-9a-f]+|[0-9A-F]+)$", 3.0), (r"", 3.8))
 # Strings that are long but no secret: words in one case or capitalised, words
-# joined by separators, paths, and placeholders.
-ALLOWED = (r"^[A-Z]?[a-z]+$|^[A-Z]+$|^([A-Za-z]{1,15}[/_=-]+)+[A-Za-z]{0,15}$"
-           r"|(?i)example|sample|placeholder|changeme|xxxx|0123456789|abcdefgh")
+# joined by separators, and paths.
+ALLOWED = r"^[A-Z]?[a-z]+$|^[A-Z]+$|^([A-Za-z]{1,15}[/_=-]+)+[A-Za-z]{0,15}$"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -50,13 +54,14 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(F.size(between) > 1, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])).otherwise(none)
 
 
-def _high_window(string: Column, limit: Column) -> Column:
-    """(first, last) offsets covered by windows whose entropy reaches ``limit`` bits, or nulls.
+def _high_window(string: Column) -> Column:
+    """(first, last) offsets covered by windows whose entropy reaches the limit of their class, or nulls.
 
     With counts c, a full window has log2(W) - sum(c * log2 c) / W bits. The sum
     changes only by the terms of the entering and the leaving character.
     """
     weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
+    limit = lambda window: F.coalesce(*[F.when(window.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES])
     count = lambda window, char: F.length(window) - F.length(F.replace(window, char, F.lit("")))
 
     def step(state: Column, at: Column) -> Column:
@@ -65,7 +70,7 @@ def _high_window(string: Column, limit: Column) -> Column:
         out = F.when(leaves.isNotNull(), count(window, leaves)).otherwise(0)
         before = count(window, enters) - F.when(enters == leaves, 1).otherwise(0)
         total = state["total"] - weight(out) + weight(out - 1) - weight(before) + weight(before + 1)
-        high = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= limit)
+        high = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= limit(F.substring(string, at - WINDOW + 1, F.lit(WINDOW))))
         return F.struct(total.alias("total"), F.when(high, F.coalesce(state["first"], at - WINDOW)).otherwise(state["first"]).alias("first"),
                         F.when(high, at).otherwise(state["last"]).alias("last"))
 
@@ -85,9 +90,8 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED
     long_enough = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 8
     known = F.concat(kind(F.filter(_matches(text, ASSIGN), long_enough), 0), kind(_matches(text, ACCESS), 1), kind(_matches(text, HEX), 2))
 
-    limit = lambda s: F.coalesce(*[F.when(s.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES])
-    seen = F.transform(F.filter(_matches(text, CANDIDATE), lambda s: ~s["found"].rlike(allowed)),
-                       lambda s: F.struct(s.alias("s"), _high_window(s["found"], limit(s["found"])).alias("w")))
+    seen = F.transform(F.filter(_matches(text, CANDIDATE), lambda s: (F.length(s["found"]) >= WINDOW) & ~s["found"].rlike(allowed)),
+                       lambda s: F.struct(s.alias("s"), _high_window(s["found"]).alias("w")))
     random = F.transform(F.filter(seen, lambda x: x["w"]["first"].isNotNull()), lambda x: F.struct(
         (x["s"]["start"] + x["w"]["first"]).alias("start"), F.lit(3).alias("kind"), (x["s"]["start"] + x["w"]["last"]).alias("end"),
         F.substring(x["s"]["found"], x["w"]["first"] + 1, x["w"]["last"] - x["w"]["first"]).alias("found")))
