@@ -6,12 +6,15 @@ the columns to report. ``data_dir`` holds ``<table>.parquet`` files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscope.llm import (chat_format, decontamination, embedding_duplicates, language_id, license_scan, near_duplicates,
-                           quality, secret_scan, sharding, source_mix)
+from editscope.llm import (byte_bpe, chat_format, decontamination, embedding_duplicates, language_id, license_scan,
+                           near_duplicates, quality, secret_scan, sharding, source_mix)
 
+RANKS = "byte_bpe_multi_50k.tiktoken"  # vocabulary in the folder that TOKENIZER_DIR names
 KEEP_SCORE = 0.7  # quality from which a document is predicted to be good
 
 
@@ -84,3 +87,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = language_id.train_languages(docs.where(~held_out()))
     return language_id.predict_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token count and digests of every document, encoded and decoded again."""
+    ranks = byte_bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    tokens = byte_bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return byte_bpe.decode_tokens(tokens.select("doc_id", "token_ids"), ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
