@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscope.llm import (byte_bpe, chat_format, decontamination, embedding_duplicates, language_id, license_scan,
-                           near_duplicates, quality, secret_scan, sharding, source_mix)
+                           near_duplicates, phrases, quality, secret_scan, sharding, source_mix)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"  # vocabulary in the folder that TOKENIZER_DIR names
 KEEP_SCORE = 0.7  # quality from which a document is predicted to be good
@@ -96,3 +96,8 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     return byte_bpe.decode_tokens(tokens.select("doc_id", "token_ids"), ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

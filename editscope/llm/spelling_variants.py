@@ -26,7 +26,7 @@ from editscope.session import checkpoint_root
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 MUCH_LARGER = 2          # times a word's count, from which a near word is its form
-BUCKET_WORDS = 50_000    # that one task compares
+BUCKET_WORDS = 10_000    # that one task compares
 TOP_GROUPS = 8           # letter groups that can form buckets
 LETTERS = 32             # groups inside a bucket; each refines one of the above
 LEAF = 24                # words compared without further levels
@@ -82,6 +82,9 @@ def _near_in_bucket(bucket: pa.Table) -> pa.Table:
     words, home = bucket["word"].to_pylist(), bucket["home"].to_numpy()
     counts = _letter_counts(bucket["word"], LETTERS).astype(np.int32)
     counts = counts[:, np.argsort(-counts.std(axis=0), kind="stable")]  # the levels that tell most words apart come first
+    # One edit leaves the first two or the last two letters of a word alone, unless it has under five.
+    ends = np.array([[hash(w[:2]), hash(w[-2:])] for w in words]).reshape(-1, 2)
+    brief = np.array([len(w) < 5 for w in words])
     near: list[tuple[str, str]] = []
 
     def visit(stored: np.ndarray, asked: np.ndarray, surplus: np.ndarray, deficit: np.ndarray, level: int) -> None:
@@ -102,8 +105,11 @@ def _near_in_bucket(bucket: pa.Table) -> pa.Table:
         gap = counts[asked, None, level:] - counts[None, stored, level:]
         within = (np.maximum(gap, 0).sum(axis=2) + surplus[:, None] <= 1) & (np.maximum(-gap, 0).sum(axis=2) + deficit[:, None] <= 1)
         within &= ~home[asked, None] | (asked[:, None] > stored)  # two words at home meet once
-        for q, s in zip(*np.nonzero(within)):
-            a, b = words[asked[q]], words[stored[s]]
+        q, s = np.nonzero(within)
+        q, s = asked[q], stored[s]
+        likely = (ends[q] == ends[s]).any(axis=1) | brief[q] | brief[s]
+        for i, j in zip(q[likely].tolist(), s[likely].tolist()):
+            a, b = words[i], words[j]
             if _one_edit(a, b):
                 near.append((a, b))
 
