@@ -27,26 +27,29 @@ from editscope.llm.text_codes import gram_hashes
 
 # How this family of vocabularies cuts a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_CHARS = 8 << 20    # of text whose new words are encoded together
-SLICE_TOKENS = 1 << 20   # decoded together
+SLICE_CHARS = 2 << 20    # of text whose new words are encoded together
+SLICE_TOKENS = 1 << 18   # decoded together
 CACHE_BYTES = 64 << 20   # of encoded words that a task remembers
 LONG = 128               # bytes from which a word contracts many pairs at once
 
 _LAST_ROUND = """
-SELECT word, token FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) USING (word, round) ORDER BY word, pos
+SELECT word, token FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) USING (word, round) ORDER BY pos
 """
 _PAIRS = """
   SELECT a.word, a.pos, a.after, b.after AS last, m.merged
-  FROM step a JOIN step b ON a.word = b.word AND a.after = b.pos JOIN merges m ON m.first = a.token AND m.second = b.token
+  FROM step a JOIN step b ON a.after = b.pos JOIN merges m ON m.first = a.token AND m.second = b.token
 """
-# One pair a round and word. ``after`` is the position of the next token.
+# One pair a round and word. ``after`` is the position of the next token; positions
+# run through all words, with a gap between two. ``pair`` holds rank and position.
 CONTRACT = f"""
 WITH RECURSIVE step(round, word, pos, token, after) AS (
   SELECT 0, word, pos, token, pos + 1 FROM bytes
   UNION ALL
-  (WITH least AS (SELECT word, min(struct_pack(merged, pos, after, last)) AS pair FROM ({_PAIRS}) GROUP BY word)
-   SELECT round + 1, word, pos, CASE WHEN pos = pair.pos THEN pair.merged ELSE token END, CASE WHEN pos = pair.pos THEN pair.last ELSE after END
-   FROM step JOIN least USING (word) WHERE pos <> pair.after))
+  (WITH least AS (SELECT word, min(pair) AS pair, arg_min(after, pair) AS gone, arg_min(last, pair) AS last
+                  FROM (SELECT *, merged::BIGINT << 32 | pos AS pair FROM ({_PAIRS})) GROUP BY word)
+   SELECT round + 1, word, pos, CASE WHEN pos = pair & 4294967295 THEN (pair >> 32)::INT ELSE token END,
+          CASE WHEN pos = pair & 4294967295 THEN last ELSE after END
+   FROM step JOIN least USING (word) WHERE pos <> gone))
 {_LAST_ROUND}"""
 # Long words contract every place of the lowest pair in one round; of places that
 # overlap, every second one from the left. Where the new token would form a pair
@@ -123,7 +126,7 @@ class _Coder:
             return []
         sizes = np.array([len(w) for w in words])
         word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-        pos = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        pos = np.arange(len(word)) + word
         self._table("bytes", word=word, pos=pos.astype(np.int32), token=self.byte[np.frombuffer(b"".join(words), np.uint8)])
         found = self.db.sql(query).to_arrow_table()
         ids, ends = found["token"].to_numpy().astype("<u4").tobytes(), np.searchsorted(found["word"].to_numpy(), np.arange(len(words) + 1)) * 4
@@ -142,8 +145,11 @@ class _Coder:
                 (long if len(raw) >= LONG else short).append((word, raw))
         for (word, _), ids in zip(short, self._contract([raw for _, raw in short], CONTRACT)):
             self.known[word] = ids
-        for word, raw in long:
-            self.known[word] = b"".join(self._contract(self._pieces(raw), CONTRACT_LONG))
+        pieces = [self._pieces(raw) for _, raw in long]
+        distinct = list(dict.fromkeys(p for row in pieces for p in row))
+        ids = dict(zip(distinct, self._contract(distinct, CONTRACT_LONG)))
+        for (word, _), row in zip(long, pieces):
+            self.known[word] = b"".join(map(ids.__getitem__, row))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         cut = regex.compile(SPLIT).findall
@@ -156,7 +162,7 @@ class _Coder:
                 chars += len(text)
             if self.held > CACHE_BYTES:
                 self.known, self.held = {}, 0
-            self.learn({w for row in words for w in row if w not in self.known})
+            self.learn(set().union(*words).difference(self.known))
             for row in words:
                 yield b"".join(map(self.known.__getitem__, row))
             first += len(words)
