@@ -80,7 +80,7 @@ def _one_edit(a: str, b: str) -> bool:
 
 def _near_in_bucket(bucket: pa.Table) -> pa.Table:
     words, home = bucket["word"].to_pylist(), bucket["home"].to_numpy()
-    counts = _letter_counts(bucket["word"], LETTERS).astype(np.int32)
+    counts = np.minimum(_letter_counts(bucket["word"], LETTERS), 63).astype(np.int8)  # a lower bound of every difference remains
     counts = counts[:, np.argsort(-counts.std(axis=0), kind="stable")]  # the levels that tell most words apart come first
     # One edit leaves the first two or the last two letters of a word alone, unless it has under five.
     ends = np.array([[hash(w[:2]), hash(w[-2:])] for w in words]).reshape(-1, 2)
@@ -103,7 +103,7 @@ def _near_in_bucket(bucket: pa.Table) -> pa.Table:
 
     def compare(stored: np.ndarray, asked: np.ndarray, surplus: np.ndarray, deficit: np.ndarray, level: int) -> None:
         gap = counts[asked, None, level:] - counts[None, stored, level:]
-        within = (np.maximum(gap, 0).sum(axis=2) + surplus[:, None] <= 1) & (np.maximum(-gap, 0).sum(axis=2) + deficit[:, None] <= 1)
+        within = (np.maximum(gap, 0).sum(axis=2, dtype=np.int16) + surplus[:, None] <= 1) & (np.maximum(-gap, 0).sum(axis=2, dtype=np.int16) + deficit[:, None] <= 1)
         within &= ~home[asked, None] | (asked[:, None] > stored)  # two words at home meet once
         q, s = np.nonzero(within)
         q, s = asked[q], stored[s]
@@ -113,7 +113,7 @@ def _near_in_bucket(bucket: pa.Table) -> pa.Table:
             if _one_edit(a, b):
                 near.append((a, b))
 
-    everyone, nothing = np.arange(len(words)), np.zeros(len(words), np.int32)
+    everyone, nothing = np.arange(len(words)), np.zeros(len(words), np.int8)
     visit(np.flatnonzero(home), everyone, nothing, nothing, 0)
     return pa.table({"a": pa.array([a for a, _ in near], pa.string()), "b": pa.array([b for _, b in near], pa.string())})
 
