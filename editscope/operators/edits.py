@@ -108,12 +108,13 @@ def validate_edits(raw_edits: DataFrame) -> DataFrame:
     return raw_edits.select("revid", F.explode(problems).alias("problem"))
 
 
-def merge_batches(*batches: DataFrame, key: str = "revid") -> DataFrame:
+def merge_batches(*batches: DataFrame, key: str = "revid", order: tuple[str, ...] = ("priority", "page_no")) -> DataFrame:
     """The union of fetched batches with one row per ``key``; the earliest batch wins.
 
     Batches may have different columns (missing ones are NULL). Within one
-    batch, copies of a key are resolved by the least row. The winner is the
-    least ``(batch position, row)`` struct per key, an aggregate that is
+    batch, the copy with the least values of the ``order`` columns that exist
+    wins, then the least row. The winner is the
+    least ``(batch position, order, row)`` struct per key, an aggregate that is
     combined inside each task before the shuffle, so a key repeated across
     many batches costs one partial row per task. Rows with a NULL key are
     kept as they are, since they cannot be matched to one another.
@@ -126,7 +127,8 @@ def merge_batches(*batches: DataFrame, key: str = "revid") -> DataFrame:
         union = union.unionByName(b, allowMissingColumns=True)
     rest = [c for c in union.columns if c not in (key, "_batch")]
     keyed = union.filter(F.col(key).isNotNull())
-    winner = F.min(F.struct(F.col("_batch"), F.struct(*rest).alias("_row")))
+    first = [F.col(c) for c in order if c in rest]
+    winner = F.min(F.struct(F.col("_batch"), F.struct(F.lit(0), *first).alias("_order"), F.struct(*rest).alias("_row")))
     merged = keyed.groupBy(key).agg(winner.alias("_w")).select(key, *[F.col(f"_w._row.{c}").alias(c) for c in rest])
     keyless = union.filter(F.col(key).isNull()).select(key, *rest)
     return merged.unionByName(keyless)

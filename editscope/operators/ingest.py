@@ -9,7 +9,7 @@ revid are set aside rather than stored under an invented key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscope.functions import flag, parse_utc, school_of, tags_json
@@ -83,6 +83,38 @@ def _first_copies(rows: DataFrame) -> DataFrame:
     return agg.select("revid", *[F.col(f"_f._row.{c}").alias(c) for c in rest])
 
 
+def merge_runs(pages: DataFrame) -> DataFrame:
+    """One edit row per revid found in any collection run, whole from the earliest run that holds it.
+
+    Within a run the copy of the lowest rule and page wins. Adds that ``run_id`` and
+    ``batches``, the number of runs that hold the revision.
+    """
+    rows = contribution_rows(pages)
+    runs = rows.groupBy("revid", "_run_id").agg(F.lit(1).alias("one")).groupBy("revid").agg(F.count(F.lit(1)).alias("batches"))
+    return _first_copies(rows).join(runs, "revid").select(*EDIT_COLUMNS, F.col("_run_id").alias("run_id"), "batches")
+
+
+def landing_delays(pages: DataFrame) -> DataFrame:
+    """Per run and rule: its landings, and the seconds between successive ones.
+
+    Times are first compared within each hour, and then the first of an hour with
+    the last of the hour before it that has any, so no rule's pages are gathered in
+    one task. Equal times are 0 seconds apart; a single landing has no delay.
+    """
+    rule = ["run_id", "priority", "prefix"]
+    landed = parse_pages(pages).select(*rule, "landed_at", "status", F.date_trunc("hour", "landed_at").alias("hour"))
+    seconds = lambda since: (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(since.cast("timestamp"))) / 1e6
+    hourly = Window.partitionBy(*rule, "hour").orderBy("landed_at")
+    by_hour = (landed.groupBy(*rule, "hour").agg(F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("_last"))
+               .withColumn("_before", F.lag("_last").over(Window.partitionBy(*rule).orderBy("hour"))))
+    delays = (landed.select(*rule, seconds(F.lag("landed_at").over(hourly)).alias("delay"), F.lit(1).alias("landings"),
+                            (F.col("status") == RETRY).cast("int").alias("retry"), (F.col("status") == ERROR).cast("int").alias("error"))
+              .unionByName(by_hour.select(*rule, seconds(F.col("_before")).alias("delay"), *[F.lit(0).alias(c) for c in ("landings", "retry", "error")])))
+    return delays.groupBy(*rule).agg(
+        F.sum("landings").alias("landings"), F.percentile("delay", F.lit(0.5)).alias("median_delay_s"), F.max("delay").alias("longest_delay_s"),
+        F.sum("retry").alias("retries"), F.sum("error").alias("errors"))
+
+
 def first_per_revision(pages: DataFrame) -> DataFrame:
     """``revid, priority, category, page_no, copies``: the first-fetched copy's envelope
     and the number of copies of each revid, repeated landings included.

@@ -7,12 +7,18 @@ any search, and each axis is rescaled independently to [-10, 10].
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from editscope.operators.reports import known_schools_only
+from editscope.session import broadcast_small
+
 AXES = ("u1", "u2", "u3")
 SEARCH_LIMIT = 50
 MIN_TERM_LENGTH = 2
+SCATTER = 0.02  # how far titles with the same editors are spread, on a map of radius 1
 
 
 def point_bounds(points: DataFrame) -> DataFrame:
@@ -78,3 +84,41 @@ def points_per_title(points: DataFrame) -> DataFrame:
     return (points.filter(F.col("title").isNotNull()).groupBy("title")
             .agg(F.count(F.lit(1)).alias("points"), first.alias("_f"))
             .select("title", "points", F.col("_f.file_name").alias("first_file"), F.col("_f.idx").alias("first_idx")))
+
+
+def map_layer(scaled: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every scaled point with the edits of its article, and the school that made most of them.
+
+    A title's trailing carriage return, left by some coordinate files, is not part
+    of the article's name. Edits are counted per title before the join. Ties go to
+    the first school in code-point order; a point without edits has none.
+    """
+    per_school = known_schools_only(edits).where("title is not null").groupBy("title", "school").agg(F.count(F.lit(1)).alias("n"))
+    per_title = per_school.groupBy(F.col("title").alias("_article")).agg(
+        F.sum("n").alias("edits"), F.count(F.lit(1)).alias("schools"), F.min(F.struct((-F.col("n")).alias("less"), "school")).alias("_most"))
+    article = F.when(F.col("title").endswith("\r"), F.col("title").substr(F.lit(1), F.length("title") - 1)).otherwise(F.col("title"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return scaled.withColumn("_article", article).join(per_title, "_article", "left").select(
+        "file_name", "idx", "title", "x", "y", "z", number(F.col("edits")).alias("edits"), number(F.col("schools")).alias("schools"),
+        F.col("_most.school").alias("school"), number(-F.col("_most.less")).alias("school_edits"))
+
+
+def place_titles(edits: DataFrame) -> DataFrame:
+    """(title, u1, u2, u3): a map on which titles edited by the same schools lie near each other.
+
+    The schools stand evenly spread on a sphere, along a spiral from pole to pole,
+    and every title at the mean place of its edits. Titles with equal shares would
+    coincide, so each is moved a little, by its own hash; that also keeps an axis
+    from being constant when there is a single school.
+    """
+    counts = known_schools_only(edits).where("title is not null").groupBy("title", "school").agg(F.count(F.lit(1)).alias("n"))
+    schools = known_schools_only(edits).select("school").distinct()
+    step = (F.row_number().over(Window.orderBy("school")) - 0.5) / F.count(F.lit(1)).over(Window.partitionBy())
+    turn = math.pi * (1 + math.sqrt(5)) * F.count(F.lit(1)).over(Window.partitionBy())
+    on_sphere = schools.select("school", (1 - 2 * step).alias("u3"), (turn * step).alias("_angle"))
+    width = F.sqrt(1 - F.col("u3") * F.col("u3"))
+    places = on_sphere.select("school", (width * F.cos("_angle")).alias("u1"), (width * F.sin("_angle")).alias("u2"), "u3")
+    moved = lambda axis: SCATTER * (F.pmod(F.xxhash64("title", F.lit(axis)), F.lit(2001)) / 1000 - 1)
+    return (counts.join(broadcast_small(places), "school").groupBy("title")
+            .agg(*[(F.sum(F.col("n") * F.col(a)) / F.sum("n")).alias(a) for a in AXES])
+            .select("title", *[(F.col(a) + moved(a)).alias(a) for a in AXES]))

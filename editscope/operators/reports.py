@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from editscope.functions import articles_to_json
 from editscope.operators.ordering import number_rows
+from editscope.session import broadcast_small, checkpoint_root
 
 TOP_K = 15
 
@@ -73,6 +74,15 @@ def top_articles_as_of(edits: DataFrame, cutoff: Column, k: int = TOP_K) -> Data
     return top_articles(edits_until(edits, cutoff), k)
 
 
+def compare_top_articles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each title's place, volume and editors in two top-articles reports; NULL where it is in only one."""
+    measures = {"rn": "rn", "volume": "total_volume", "editors": "unique_editors"}
+    tagged = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+    side = lambda column, late: F.max(F.when(F.col("_after") == late, F.col(column)))
+    return tagged.groupBy("school", "title").agg(*[
+        side(column, late).alias(f"{name}_{'after' if late else 'before'}") for name, column in measures.items() for late in (False, True)])
+
+
 def nest_articles(top: DataFrame) -> DataFrame:
     """One row per school with its ranked list as JSON text ``articles``.
 
@@ -137,3 +147,18 @@ def shared_titles(edits: DataFrame, min_schools: int = 2) -> DataFrame:
                                    F.sum("n").cast("bigint").alias("edits"),
                                    F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("volume"))
     return out.filter(F.col("schools") >= min_schools)
+
+
+def title_affinity(edits: DataFrame) -> DataFrame:
+    """Per (school, title): its edits, those expected if all schools spread theirs alike, and their ratio.
+
+    Totals come from the per-title counts, computed once: a title has at most one
+    row per school, and the schools' totals are a small table.
+    """
+    checkpoint_root(edits.sparkSession)
+    counts = known_schools_only(edits).groupBy("school", "title").agg(F.count(F.lit(1)).alias("edits")).checkpoint()
+    schools = counts.groupBy("school").agg(F.sum("edits").alias("_school"))
+    schools = schools.withColumn("_all", F.sum("_school").over(Window.partitionBy()))
+    expected = F.col("_school").cast("double") * F.sum("edits").over(Window.partitionBy("title")) / F.col("_all")
+    return (counts.join(broadcast_small(schools), "school").withColumn("expected", expected)
+            .select("school", "title", "edits", "expected", (F.col("edits") / F.col("expected")).alias("affinity")))

@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of tables, one per report or audit.
 
 Each job takes a session and ``data_dir``, a folder holding the Parquet
-tables ``revisions``, ``revisions_v1``, ``prefix_rules``, ``response_pages``
-and ``coord_lines``, and returns a DataFrame. Jobs that must also write
+tables ``revisions``, ``revisions_v1``, ``prefix_rules``, ``response_pages``,
+``later_response_pages`` and ``coord_lines``, and returns a DataFrame. Jobs that must also write
 (append to the edit store, publish a document, quarantine bad input) write
 under a fresh folder below the session's checkpoint root and return what they
 wrote, read back from storage.
@@ -18,12 +18,14 @@ from editscope.operators import edits as edit_ops
 from editscope.operators import ingest as ingest_ops
 from editscope.operators import points as point_ops
 from editscope.operators import reports, rules, timeline
-from editscope.plans.ingest import ingest_pages
+from editscope.operators.sync import sync_edits
+from editscope.plans.ingest import ingest_pages, refresh_reports
 from editscope.session import new_job_dir
 from editscope.sources import documents
+from editscope.sources.edit_table import YearlyEditTable, edit_year
 from editscope.sources.pages import flatten_pages as flatten_page_rows
 from editscope.sources.pages import triage_pages as triage_page_rows
-from editscope.sources.points import load_points, rejected_lines
+from editscope.sources.points import load_points, rejected_lines, write_points
 from editscope.sources.store import EditStore
 from editscope.sources.tables import read_edits, read_legacy_edits as read_legacy, read_table, table_path
 
@@ -56,6 +58,10 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "response_pages")
 
 
+def _all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pages(spark, data_dir).unionByName(read_table(spark, data_dir, "later_response_pages"))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_points(read_table(spark, data_dir, "coord_lines"))
 
@@ -141,6 +147,11 @@ def rank_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rank_articles(reports.article_stats(_edits(spark, data_dir)))
 
 
+def title_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each organisation edits more than the others do."""
+    return reports.title_affinity(_edits(spark, data_dir))
+
+
 def top_articles_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
     """The top-articles report counting only edits made by ``cutoff``."""
     return reports.top_articles_as_of(_edits(spark, data_dir), ntz(cutoff))
@@ -407,8 +418,59 @@ def refresh_top_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.layer_files(layer).select("revid", "top", "category", "changed", "inserted")
 
 
+def refresh_each_run(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Refresh one kept table and its published reports once per collection run; how each title's place moved.
+
+    Table and documents lie below ``place``, which a later call may name again.
+    """
+    place = place or new_job_dir(spark, "kept_edits")
+    runs = []
+    for pages in ("response_pages", "later_response_pages"):
+        refresh_reports(spark, f"{place}/table", f"{place}/reports", read_table(spark, data_dir, pages), _edits(spark, data_dir))
+        published = documents.published_document(spark, f"{place}/reports/top_articles")
+        runs.append(_once(documents.read_top_articles_document(published)))
+    return reports.compare_top_articles(*runs)
+
+
+def sync_edits_with_source(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Give renamed pages their current title and remove hidden comments, in a table kept by year.
+
+    Only years with a changed row are rewritten.
+    """
+    table = YearlyEditTable(spark, place or new_job_dir(spark, "synced_edits"), _edits(spark, data_dir))
+    synced = sync_edits(table.read(), _all_runs(spark, data_dir))
+    years = {r[0] for r in synced.where("changed").select(edit_year()).distinct().collect()}
+    table.rewrite(synced.where(edit_year().isin(years)), years)
+    return synced.select("revid", "title", "comment", "retitled", "redacted")
+
+
+def merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edit table rebuilt from all collection runs alone, the earliest run winning."""
+    merged = ingest_ops.merge_runs(_all_runs(spark, data_dir))
+    path = new_job_dir(spark, "merged_runs")
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def page_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and rule, how long pages took to land after the one before, with retries and errors."""
+    return ingest_ops.landing_delays(_all_runs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- points
 
+def place_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A coordinate file computed from the edits: titles with the same editors lie near each other."""
+    placed = _once(point_ops.place_titles(_edits(spark, data_dir)))
+    write_points(placed, new_job_dir(spark, "coordinates"))
+    return placed
+
+
+def map_layer_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the map with the organisation that edits its article most."""
+    return point_ops.map_layer(point_ops.scale_points(_points(spark, data_dir)), _edits(spark, data_dir))
+
+
 def load_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinate files parsed into points."""
     return _points(spark, data_dir)

@@ -70,6 +70,7 @@ CONTRIB_SCHEMA = T.StructType([
     T.StructField("new", T.BooleanType()),
     T.StructField("top", T.BooleanType()),
     T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("commenthidden", T.BooleanType()),
 ])
 
 # The body of a response page. `continue` is read as the JSON text of the

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from editscope.functions import articles_from_json
 from editscope.schemas import ARTICLE_LIST_SCHEMA
+from editscope.sources.store import new_layer_id
 
 
 def top_articles_json(nested: DataFrame) -> DataFrame:
@@ -47,6 +48,21 @@ def read_document(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True)
 
 
+def publish_document(doc: DataFrame, place: str) -> None:
+    """Replace the document published at ``place``.
+
+    Each publication is a new version beside the old one, so readers never meet a
+    half-written document and nothing that was there before is removed.
+    """
+    doc.coalesce(1).write.text(f"{place.rstrip('/')}/version={new_layer_id()}")
+
+
+def published_document(spark: SparkSession, place: str) -> DataFrame:
+    """The document published last at ``place``, as one row of text, ``value``."""
+    versions = spark.read.schema("value string, version string").option("wholetext", True).text(place)
+    return versions.agg(F.max_by("value", "version").alias("value"))
+
+
 def read_top_articles_document(doc: DataFrame) -> DataFrame:
     """Flat ranked rows ``school, rn, title, total_volume, unique_editors`` from a document.
 

@@ -85,3 +85,9 @@ def rejected_lines(coord_lines: DataFrame) -> DataFrame:
         F.when(F.get("_f", 3) == "", F.lit("empty_title")),
     ))
     return lines.select("file_name", "idx", F.explode(problems).alias("problem"), "line")
+
+
+def write_points(points: DataFrame, path: str) -> None:
+    """Write ``u1, u2, u3, title`` as tab-separated text without quoting, one header per file."""
+    (points.select("u1", "u2", "u3", "title").write.option("sep", "\t").option("header", True).option("quote", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path))

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("revisions", "revisions_v1", "prefix_rules", "response_pages", "coord_lines")
+TABLES = ("revisions", "revisions_v1", "prefix_rules", "response_pages", "later_response_pages", "coord_lines")
 
 
 def _norm(v):
