@@ -23,6 +23,9 @@ HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
+# Long candidates are searched in pieces; each holds all windows that begin in its first STEP characters.
+STEP = 64
+PIECES = rf"(?=([A-Za-z0-9+/_=-]{{1,{STEP + WINDOW - 1}}}))[A-Za-z0-9+/_=-]{{1,{STEP}}}"
 # Placeholders explain the part between separators that they stand in, and no other.
 # The last two are the parts of a well-known sample key that do not say so themselves.
 PLACEHOLDER = r"(?i:example|sample|placeholder|changeme|xxxx|0123456789|abcdefgh|wJalrXUtnFEMI|K7MDENG)"
@@ -34,7 +37,7 @@ CANDIDATE = (r"(?<![A-Za-z0-9+])(?=[A-Za-z0-9+/_=-]{20})"
 CLASSES = ((r"^[0-9]+$", 9.0), (r"^([0-9a-f]+|[0-9A-F]+)$", 3.0), (r"", 3.8))
 # Strings that are long but no secret: words in one case or capitalised, words
 # joined by separators, and paths.
-ALLOWED = r"^[A-Z]?[a-z]+$|^[A-Z]+$|^([A-Za-z]{1,15}[/_=-]+)+[A-Za-z]{0,15}$"
+ALLOWED = r"^[A-Z]?[a-z]+$|^[A-Z]+$|^(?:[A-Za-z]{1,15}+[/_=-]++)++[A-Za-z]{0,15}$"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -78,6 +81,25 @@ def _high_window(string: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step)
 
 
+def _high_span(string: Column) -> Column:
+    """(first, last) offsets from the first to the last such window of a whole candidate, or nulls.
+
+    Pieces are searched from the left until one has such a window, then from the
+    right. A piece with too few different characters for any limit has none.
+    """
+    pieces = F.regexp_extract_all(string, F.lit(PIECES), F.lit(1))
+    varied = lambda piece: F.size(F.array_distinct(F.split(piece, ""))) >= 2 ** min(bits for _, bits in CLASSES)
+
+    def nearest(ordered: Column, start: Column, step: int, end: str) -> Column:
+        search = lambda state, piece: F.when(state["found"].isNotNull(), state).otherwise(F.struct(
+            (state["at"] + step).alias("at"), F.when(varied(piece), state["at"] + _high_window(piece)[end]).alias("found")))
+        return F.aggregate(ordered, F.struct(start.alias("at"), F.lit(None).cast("int").alias("found")), search, lambda state: state["found"])
+
+    first = nearest(pieces, F.lit(0), STEP, "first")
+    last = nearest(F.reverse(pieces), (F.size(pieces) - 1) * STEP, -STEP, "last")
+    return F.struct(first.alias("first"), F.when(first.isNotNull(), last).alias("last"))
+
+
 def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED) -> DataFrame:
     """Add ``secrets`` to every row: an array of (start, kind, end, found) sorted by start, then kind.
 
@@ -91,7 +113,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED
     known = F.concat(kind(F.filter(_matches(text, ASSIGN), long_enough), 0), kind(_matches(text, ACCESS), 1), kind(_matches(text, HEX), 2))
 
     seen = F.transform(F.filter(_matches(text, CANDIDATE), lambda s: (F.length(s["found"]) >= WINDOW) & ~s["found"].rlike(allowed)),
-                       lambda s: F.struct(s.alias("s"), _high_window(s["found"]).alias("w")))
+                       lambda s: F.struct(s.alias("s"), _high_span(s["found"]).alias("w")))
     random = F.transform(F.filter(seen, lambda x: x["w"]["first"].isNotNull()), lambda x: F.struct(
         (x["s"]["start"] + x["w"]["first"]).alias("start"), F.lit(3).alias("kind"), (x["s"]["start"] + x["w"]["last"]).alias("end"),
         F.substring(x["s"]["found"], x["w"]["first"] + 1, x["w"]["last"] - x["w"]["first"]).alias("found")))
