@@ -5,22 +5,24 @@ language. An unseen word is scored by its five-letter groups; if the training
 words hold none of them, by its four-letter groups, and so on down to letters.
 A text's language is the one with the highest mean over its words.
 
-Words are runs of letters; A-Z count as lower-case.
+Words are runs of letters, in lower case.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editscope.llm.text_codes import LETTERS, gram_hashes, lower, run_hashes, runs, slices
+from editscope.llm.text_codes import LETTERS, gram_hashes, run_hashes, runs, slices
+from editscope.session import broadcast_small
 
-TRAINING_ROWS = 20_000   # texts used to fit the model, drawn by id hash from all labelled ones
-VOCABULARY = 100_000     # most frequent (language, word) pairs kept
+TRAINING_ROWS = 5_000    # texts of each language used to fit the model, drawn by id hash from all labelled ones
+VOCABULARY = 30_000      # most frequent words kept of each language
 GRAMS = (5, 4, 3, 2, 1)
 _SLOTS = 1 << 18         # of the table of each letter-group length
 _EVIDENCE = 30           # words after which confidence no longer grows
@@ -42,23 +44,29 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 
 def train_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit the model on at most about ``max_rows`` rows with a language, drawn by id hash.
+    """Fit the model on about ``max_rows`` rows of each language at most, drawn by id hash.
 
-    Rows without a language or text are ignored. Without any word the model knows no language.
+    Rows without a language or text are ignored. Without any word the model knows
+    no language. The word counts are bounded, and a task turns them into the model.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, max_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sizes = rows.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
+    drawn = rows.join(broadcast_small(sizes), F.col(lang_col) == F.col("_lang")).where(
+        F.pmod(F.xxhash64(F.col(id_col), F.lit(7)), F.lit(1 << 30)) < F.least(F.lit(1.0), max_rows / F.col("_rows")) * (1 << 30))
     words = F.explode(F.split(F.lower(F.col(text_col)), r"[^a-z\x{80}-\x{10FFFF}]+")).alias("word")
-    table = (drawn.select(F.col(lang_col).alias("lang"), words).where("word <> ''").groupBy("lang", "word").count()
-             .orderBy(F.desc("count"), "lang", "word").limit(VOCABULARY).collect())
-    languages = sorted({r.lang for r in table})
-    column = {lang: k for k, lang in enumerate(languages)}
-    vocabulary = sorted({r.word for r in table})
-    row = {word: k for k, word in enumerate(vocabulary)}
+    counts = drawn.select(F.col("_lang").alias("lang"), words).where("word <> ''").groupBy("lang", "word").count()
+    most = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    kept = counts.withColumn("place", F.row_number().over(most)).where(F.col("place") <= VOCABULARY).select("lang", "word", "count")
+    fitted = kept.groupBy().applyInArrow(_fit, "model binary").first()
+    return pickle.loads(fitted[0]) if fitted else LanguageModel([], np.empty(0, np.uint64), np.empty((0, 0)), {})
+
+
+def _fit(table: pa.Table) -> pa.Table:
+    """One pickled model from (lang, word, count) rows."""
+    languages, column = np.unique(np.array(table["lang"].to_pylist(), object), return_inverse=True)
+    vocabulary, row = np.unique(np.array(table["word"].to_pylist(), object), return_inverse=True)
     counts = np.zeros((len(vocabulary), len(languages)))
-    for r in table:
-        counts[row[r.word], column[r.lang]] = r["count"]
+    counts[row, column] = table["count"].to_numpy()
 
     joined = np.frombuffer("".join(vocabulary).encode("utf-32-le"), np.uint32)
     end = np.cumsum([len(w) for w in vocabulary], dtype=np.int64)
@@ -72,7 +80,8 @@ def train_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         held = np.zeros((_SLOTS, len(languages)))
         np.add.at(held, slots.astype(np.int64), counts[word])
         grams[size] = held.sum(axis=1) > 0, _log_shares(held)
-    return LanguageModel(languages, hashes[order], _log_shares(counts)[order], grams)
+    model = LanguageModel(languages.tolist(), hashes[order], _log_shares(counts)[order], grams)
+    return pa.table({"model": pa.array([pickle.dumps(model, 5)], pa.binary())})
 
 
 def _inside(start: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +131,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def predict(texts: pa.Array) -> pa.Array:
         model, names, sure = known.value, [], []
         for _, codes, bounds in slices(texts):
-            codes = lower(codes)
             start, end, first = runs(codes, bounds, LETTERS)
             sums = np.zeros((len(start) + 1, len(model.languages)))
             np.cumsum(_word_scores(model, codes, start, end), axis=0, out=sums[1:])
@@ -135,6 +143,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    guess = docs.withColumn("_guess", predict(F.col(text_col))).withColumn("_lettered", lettered)
+    guess = docs.withColumn("_guess", predict(F.lower(F.col(text_col)))).withColumn("_lettered", lettered)
     return guess.withColumns({"lang_pred": F.when(F.col("_lettered"), F.col("_guess.lang_pred")).otherwise(UNDETERMINED),
                               "score": F.when(F.col("_lettered"), F.col("_guess.score")).otherwise(0.0)}).drop("_guess", "_lettered")
