@@ -107,7 +107,9 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED
     known form that covers them. Null and empty texts have an empty array. An
     existing column ``secrets`` is replaced; all others pass unchanged.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    docs = docs.drop("secrets")
+    own = {c: f"own_{k}" for k, c in enumerate(docs.columns)}  # no column of the documents shares a name with those used here
+    text = F.coalesce(F.col(own[text_col]), F.lit(""))
     kind = lambda spans, k: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end"), s["found"].alias("found")))
     long_enough = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 8
     known = F.concat(kind(F.filter(_matches(text, ASSIGN), long_enough), 0), kind(_matches(text, ACCESS), 1), kind(_matches(text, HEX), 2))
@@ -118,9 +120,9 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED
         (x["s"]["start"] + x["w"]["first"]).alias("start"), F.lit(3).alias("kind"), (x["s"]["start"] + x["w"]["last"]).alias("end"),
         F.substring(x["s"]["found"], x["w"]["first"] + 1, x["w"]["last"] - x["w"]["first"]).alias("found")))
     covered = lambda r: F.exists("_known", lambda k: (k["start"] <= r["start"]) & (k["end"] >= r["end"]))
-    return (docs.drop("secrets").withColumn("_known", known).withColumn("_random", random)
+    return (docs.toDF(*own.values()).withColumn("_known", known).withColumn("_random", random)
             .withColumn("secrets", F.array_sort(F.concat("_known", F.filter("_random", lambda r: ~covered(r)))))
-            .drop("_known", "_random"))
+            .select(*[F.col(name).alias(c) for c, name in own.items()], "secrets"))
 
 
 def span_text(secrets: Column) -> Column:
