@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editscope.session import checkpoint_root
+from editscope.session import broadcast_small, checkpoint_root
 
 WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating
 MOST = 3             # copies of a document, and of a source's words
@@ -72,7 +72,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     checkpoint_root(docs.sparkSession)
     added = ("size", "source_size", "target", "copies")
     docs = docs.drop(*[c for c in added if c not in (id_col, text_col, source_col)])
-    sized = docs.withColumn("size", count_words(F.col(text_col)))
+    own = {c: f"own_{k}" for k, c in enumerate(docs.columns)}  # no column of the documents shares a name with those used here
+    id_col, text_col, source_col = own[id_col], own[text_col], own[source_col]
+    sized = docs.toDF(*own.values()).withColumn("size", count_words(F.col(text_col)))
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(source_col), F.col("size"), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     source = F.col(source_col)
     narrow = sized.select(source.alias("source"), "size", draw.alias("draw")).checkpoint()
@@ -98,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     for name, cut in (("long_cut", long_cut), ("short_cut", _cut(short))):
         cut = cut.select(F.col("source").alias("_s"), F.col("cut").alias(name))
         plan = plan.join(cut, same(F.col("source"), F.col("_s")), "left").drop("_s")
-    plan = plan.withColumnRenamed("source", "_source")
+    plan = broadcast_small(plan.withColumnRenamed("source", "_source"))
     taken = sized.withColumn("draw", draw).join(plan, same(source, F.col("_source")))
     copies = (F.col("whole") + F.when(rank <= F.when(is_long, F.col("long_cut")).otherwise(F.col("short_cut")), 1).otherwise(0)).cast("int")
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns], "size", "source_size", "target", copies.alias("copies"))
+    return taken.select(*[F.col(name).alias(c) for c, name in own.items()], "size", "source_size", "target", copies.alias("copies"))
