@@ -44,6 +44,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("shard", "part", "slot")
+    own = {c: f"own_{k}" for k, c in enumerate(docs.columns)}  # no column of the documents shares a name with those used here
+    docs, id_col, text_col = docs.toDF(*own.values()), own[id_col], own[text_col]
     text_half = F.xxhash64(F.col(text_col)).bitwiseAND(F.lit(-(1 << 32)))
     key = text_half.bitwiseOR(F.xxhash64(F.col(id_col)).bitwiseAND(F.lit((1 << 32) - 1)))
     keys = docs.select(key.alias("key"), text_bytes(F.col(text_col)).alias("size")).checkpoint()
@@ -61,7 +63,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     before = {p: int(sum(counts[q][1] for q in range(p - p % per_shard, p) if q in counts)) for p in range(len(boundaries) + 1)}
     start = F.element_at(F.array(*[F.lit(before[p]).cast("bigint") for p in sorted(before)]), F.col("part") + 1)
     in_part = Window.partitionBy("part").orderBy("_key", F.col(id_col))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.col(name).alias(c) for c, name in own.items()]
     return (docs.withColumn("_key", key).withColumn("part", part_of("_key"))
             .withColumn("_place", F.row_number().over(in_part))
             .select(*columns, F.floor(F.col("part") / per_shard).cast("int").alias("shard"), "part",
