@@ -78,6 +78,34 @@ def school_shares(edits: DataFrame) -> DataFrame:
                       F.try_divide(F.col("volume").cast("double"), total_volume).alias("volume_share"))
 
 
+def edit_sessions(edits: DataFrame, gap: str = "1 hour") -> DataFrame:
+    """Each address's edits in sittings: a pause longer than ``gap`` begins a new one.
+
+    Edits are compared within each day of an address, and days with one another by
+    one row each, so a gateway shared by thousands never meets in one task. Edits
+    without an address, school or readable time are left out.
+    """
+    own = ["school", "user"]
+    rows = known_schools_only(edits).where("user is not null and timestamp is not null").select(
+        *own, "timestamp", "title", "sizediff", F.to_date("timestamp").alias("day"))
+    pause = F.expr(f"interval {gap}")
+    in_day = Window.partitionBy(*own, "day").orderBy("timestamp")
+    days = Window.partitionBy(*own).orderBy("day")
+    rows = rows.withColumn("_before", F.lag("timestamp").over(in_day))
+    # The first edit of a day begins a session unless the last one before that day is near.
+    begins = F.when(F.col("_before").isNotNull() & (F.col("timestamp") > F.col("_before") + pause), F.col("timestamp"))
+    rows = rows.withColumn("_start", F.max(begins).over(in_day))
+    per_day = (rows.groupBy(*own, "day").agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.max("_start").alias("_late"))
+               .withColumn("_fresh", F.coalesce(F.col("_first") > F.lag("_last").over(days) + pause, F.lit(True))))
+    # The session that a day's first edits belong to: begun that day, or the latest begun before it.
+    latest = F.last(F.coalesce("_late", F.when(F.col("_fresh"), F.col("_first"))), ignorenulls=True)
+    carried = F.when(F.col("_fresh"), F.col("_first")).otherwise(latest.over(days.rowsBetween(Window.unboundedPreceding, -1)))
+    opened = per_day.select(*own, "day", carried.alias("_opened"))
+    return (rows.join(opened, [*own, "day"]).groupBy(*own, F.coalesce("_start", "_opened").alias("started_at"))
+            .agg(F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("edits"), F.count_distinct("title").alias("titles"),
+                 F.sum("sizediff").cast("bigint").alias("net_change")))
+
+
 def validate_edits(raw_edits: DataFrame) -> DataFrame:
     """One row per (revid, problem) for every stored-form rule a row breaks.
 
@@ -148,7 +176,7 @@ def merge_edit_snapshots(current: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "UTC_TEXT_PATTERN", "diff_urls", "edits_as_of", "edits_by_prefix", "merge_batches", "merge_edit_snapshots",
+    "UTC_TEXT_PATTERN", "diff_urls", "edit_sessions", "edits_as_of", "edits_by_prefix", "merge_batches", "merge_edit_snapshots",
     "newest_first", "preview_title_counts", "school_shares", "title_category_counts",
     "validate_edits",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from editscope.functions import flag, parse_utc, school_of, tags_json
 from editscope.operators.ordering import running_total
 from editscope.schemas import EDIT_COLUMNS
+from editscope.session import broadcast_small
 from editscope.sources.pages import (
     CORRUPT, ERROR, LAST, MORE, RETRY, contribution_count, contributions, parse_pages, usable_pages,
 )
@@ -94,6 +95,24 @@ def merge_runs(pages: DataFrame) -> DataFrame:
     return _first_copies(rows).join(runs, "revid").select(*EDIT_COLUMNS, F.col("_run_id").alias("run_id"), "batches")
 
 
+def reverted_by_year(stored: DataFrame, pages: DataFrame, tag: str = "mw-reverted") -> DataFrame:
+    """Per school and year: its edits, fetched ones included, and how many carry ``tag`` by now.
+
+    The source adds the tag when an edit is undone, so an edit's latest fetched tags
+    count before its stored ones. Edits without a school or readable time are left out.
+    """
+    kept = ["revid", "school", "timestamp", "tags"]
+    edits = stored.select(*kept).unionByName(new_edit_rows(pages, stored.select("revid")).select(*kept))
+    c = contributions(pages).where("c.revid is not null and c.tags is not null")
+    latest = F.max(F.struct("run_id", F.array_contains("c.tags", tag).alias("reverted")))
+    fetched = c.groupBy(F.col("c.revid").alias("revid")).agg(latest.alias("_l")).select("revid", F.coalesce("_l.reverted", F.lit(False)).alias("_now"))
+    then = F.coalesce(F.array_contains(F.from_json("tags", "array<string>"), tag), F.lit(False))
+    return (edits.where("school <> '' and timestamp is not null").join(broadcast_small(fetched, BROADCAST_KEY_LIMIT), "revid", "left")
+            .groupBy("school", F.year("timestamp").alias("year"))
+            .agg(F.count(F.lit(1)).alias("edits"), F.count_if(F.coalesce("_now", then)).alias("reverted"))
+            .withColumn("reverted_share", F.col("reverted") / F.col("edits")))
+
+
 def landing_delays(pages: DataFrame) -> DataFrame:
     """Per run and rule: its landings, and the seconds between successive ones.
 

@@ -295,6 +295,11 @@ def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_ops.newest_first(edits).select("pos", "revid", "timestamp", "user", "title")
 
 
+def edit_sessions(spark: SparkSession, data_dir: str, gap: str = "1 hour") -> DataFrame:
+    """Each address's edits grouped into sittings."""
+    return edit_ops.edit_sessions(_edits(spark, data_dir), gap)
+
+
 def diff_urls(spark: SparkSession, data_dir: str, base: str = edit_ops.DEFAULT_WIKI_BASE) -> DataFrame:
     """A diff link for every stored edit."""
     return edit_ops.diff_urls(_raw_edits(spark, data_dir), base)
@@ -452,6 +457,11 @@ def merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def reverted_edits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each organisation's editing was undone later, by the year of the edit."""
+    return ingest_ops.reverted_by_year(_edits(spark, data_dir), _all_runs(spark, data_dir))
+
+
 def page_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and rule, how long pages took to land after the one before, with retries and errors."""
     return ingest_ops.landing_delays(_all_runs(spark, data_dir))
