@@ -19,6 +19,7 @@ only documents with a hit are joined with them.
 
 from __future__ import annotations
 
+import json
 import re
 from pathlib import Path
 
@@ -30,6 +31,8 @@ CONTAINMENT = 0.8
 WINDOW, STRIDE = 16, 8      # shingles
 BANDS = 4                   # one value each
 PLACES = 16                 # of a long notice where windows are looked up
+SLOTS = 1 << 13             # of the table of looked-up values
+STRETCH = 512               # shingles within which notices are compared
 
 
 def _whole(name: str) -> str:
@@ -166,10 +169,12 @@ def license_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTIC
     groups = {tuple(words[i:i + SHINGLE_WORDS]) for _, _, words, _, _ in wordings for i in range(len(words) - SHINGLE_WORDS + 1)}
     hashed = spark.createDataFrame([(list(group),) for group in groups], "words array<string>").select("words", F.xxhash64("words").alias("hash"))
     hashes = {tuple(r.words): r.hash for r in hashed.collect()}
-    notice_rows, windows, single = [], [], set()
+    notice_rows, windows, single, slack, reach = [], [], set(), [], []
     for n, (name, k, words, fixed, marks) in enumerate(wordings):
         every = [hashes[tuple(words[i:i + SHINGLE_WORDS])] for i in range(len(words) - SHINGLE_WORDS + 1)]
         size = len(every)
+        slack.append(size // 8 + 2 * WINDOW)  # what may have been put in or left out, and two windows
+        reach.append(size + 2 * slack[n])
         wanted = [every[i] for i in fixed]
         if wanted:
             notice_rows.append((n, name, k, size, wanted, [[every[i] for i in mark] for mark in marks]))
@@ -182,7 +187,11 @@ def license_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTIC
     seen = {key for key, _, _ in single}.union(*[window for _, _, window in windows])
     bands = spark.createDataFrame(windows, "n int, offset int, _shingles array<bigint>").select("n", "offset", F.explode(_bands(F.lit(1))).alias("key"))
     banded = {(r.key, r.n, r.offset) for r in bands.distinct().collect()}
-    notice_keys = spark.createDataFrame(sorted(single | banded), "key bigint, n int, offset int")
+    # A constant hash table: each slot lists the keys that fall into it, with their notice and how far before a hit its surroundings begin.
+    slots = [[] for _ in range(SLOTS)]
+    for key, n, offset in sorted(single | banded):
+        slots[key % SLOTS].append([key, n, offset + slack[n]])
+    table = F.from_json(F.lit(json.dumps(slots)), "array<array<array<bigint>>>")
     notice_rows = spark.createDataFrame(notice_rows, "n int, license string, notice int, size int, wanted array<bigint>, marks array<array<bigint>>")
 
     rows = _with_shingles(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text")), "_text").drop("_text")
@@ -197,22 +206,27 @@ def license_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTIC
     keys = rows.select("doc_id", "_shingles", F.when(shares, F.concat(short_keys, window_keys)).alias("_keys"), F.monotonically_increasing_id().alias("_row"))
     known = ", ".join(f"{key}L" for key in sorted({key for key, _, _ in single | banded}))
     hits = keys.where("_keys IS NOT NULL").withColumn("_hits", F.expr(f"filter(_keys, h -> h.key IN ({known}))"))
-    # The notice would begin at - offset, give or take two windows and what was put in or left out.
-    slack = F.floor(F.col("size") / 8).cast("int") + 2 * WINDOW
-    base = F.greatest(F.col("at") - F.col("offset") - slack, F.lit(1))
+    # Nearly all hits of one copy agree on where its notice begins, so each place is kept once, as one number.
+    begin = lambda h, e: F.greatest(h["at"] - e[2], F.lit(1))
+    places = F.flatten(F.transform("_hits", lambda h: F.transform(
+        F.filter(F.get(table, F.pmod(h["key"], F.lit(SLOTS)).cast("int")), lambda e: e[0] == h["key"]), lambda e: F.shiftleft(e[1], 32) + begin(h, e))))
+    cut = lambda n, base: F.struct(n.alias("n"), base.alias("base"), F.slice("_shingles", base, F.get(F.array(*map(F.lit, reach)), n)).alias("around"))
+    around = F.transform(F.array_distinct(places), lambda p: cut(F.shiftright(p, 32).cast("int"), p.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
     place = lambda k: F.col("base") + F.array_position("around", F.try_element_at("shared", F.lit(k)))
-    found = (hits.where(F.size("_hits") > 0).select("doc_id", "_row", "_shingles", F.explode("_hits").alias("_hit"))
-             .select("doc_id", "_row", "_shingles", "_hit.*")
-             .join(F.broadcast(notice_keys), "key").join(F.broadcast(notice_rows), "n")
-             .select("doc_id", "_row", "license", "notice", "wanted", "marks", base.alias("base"), F.slice("_shingles", base, F.col("size") + 2 * slack).alias("around"))
+    found = (hits.where(F.size("_hits") > 0).select("doc_id", "_row", F.explode(around).alias("_place")).select("doc_id", "_row", "_place.*")
+             .join(F.broadcast(notice_rows), "n")
              .withColumn("shared", F.array_intersect("around", "wanted"))
              .withColumn("containment", F.size("shared") / F.size(F.array_distinct("wanted")))
              .where((F.col("containment") >= containment) & F.forall("marks", lambda m: F.arrays_overlap(m, "shared")))
-             .groupBy("doc_id", "_row").agg(F.collect_set(F.struct("license", "notice", "containment", F.size("shared").alias("found"),
-                                                                   place(1).alias("first"), place(-1).alias("last"))).alias("_all")))
+             .select("doc_id", "_row", F.struct("license", "notice", "containment", F.size("shared").alias("found"), place(1).alias("first"), place(-1).alias("last")).alias("_one")))
     # A notice is kept where the strongest one that covers most of it is of the same licence.
+    # Such a one stands at its middle too, so notices are compared within stretches of the text, in each that they touch.
+    stretch = lambda at: F.floor(at / STRETCH)
+    near = (found.withColumn("_stretch", F.explode(F.sequence(stretch(F.col("_one.first")), stretch(F.col("_one.last")))))
+            .groupBy("doc_id", "_row", "_stretch").agg(F.collect_set("_one").alias("_all")))
     covers = lambda o, c: 2 * (F.least(o["last"], c["last"]) - F.greatest(o["first"], c["first"]) + 1) > c["last"] - c["first"] + 1
     strongest = lambda c: F.array_max(F.transform(F.filter("_all", lambda o: covers(o, c)), lambda o: F.struct(o["found"].alias("found"), (o["license"] == c["license"]).alias("own"))))
+    here = F.filter("_all", lambda c: stretch(F.floor((c["first"] + c["last"]) / 2)) == F.col("_stretch"))
     related = F.size(F.array_distinct(F.col("_all.license"))) > 1
-    return (found.select("doc_id", "_row", F.explode(F.when(related, F.filter("_all", lambda c: strongest(c)["own"])).otherwise(F.col("_all"))).alias("_kept"))
+    return (near.select("doc_id", "_row", F.explode(F.when(related, F.filter(here, lambda c: strongest(c)["own"])).otherwise(here)).alias("_kept"))
             .groupBy("doc_id", "_row", "_kept.license", "_kept.notice").agg(F.max("_kept.containment").alias("containment")).drop("_row"))
