@@ -26,6 +26,7 @@ from editscope.llm.text_codes import gram_hashes, lower, slices
 GRAM = 10
 EDIT_RATE = 0.08            # edits allowed per character of the passage
 BLOCK_CHARS = 4_000_000     # benchmark text sent to the tasks at once
+PIECE = 1 << 21             # shared groups listed at once
 _BITS = 22                  # of the quick lookup table
 _NOTHING = np.uint32(0xFFFFFFFF)
 
@@ -78,19 +79,31 @@ class Passages:
         at, text = at[inside], text[inside]
         low, high = (np.searchsorted(self.hashes, hashes[at], side=s) for s in ("left", "right"))
         many = high - low
-        entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
-        at, text = np.repeat(at, many), np.repeat(text, many)
-        # Diagonals count from the longest passage before the text, so they are never negative.
-        reach = max((len(t) for t in self.texts), default=0) + self.band
-        diagonal = at - bounds[text] - self.place[entry] + reach
-        bands = (len(plain) + reach) // self.band + 3
-        key = (text * len(self.texts) + self.item[entry]) * bands + diagonal // self.band
-        found, count = np.unique(np.concatenate((key, key + 1)), return_counts=True)  # each band overlaps the next by half
-        owner, band = found // bands, found % bands
-        item = owner % max(1, len(self.texts))
-        enough = count >= self.needed[item]
-        for t, i, b in zip((owner // max(1, len(self.texts)))[enough], item[enough], band[enough]):
-            yield int(t), int(i), int((b - 1) * self.band - reach)
+        at, text, low, many = (v[many > 0] for v in (at, text, low, many))
+        longest = max((len(t) for t in self.texts), default=0)
+        reach = longest + self.band  # diagonals count from the longest passage before the text, so they are never negative
+        bands, items = (len(plain) + reach) // self.band + 3, max(1, len(self.texts))
+        # Many passages may share a group, so matches are listed piece by piece. A band ends where its passage would, so only
+        # the bands that reach into the next piece are carried on.
+        piece = np.cumsum(many) // PIECE
+        cuts = [0, *(np.flatnonzero(piece[1:] != piece[:-1]) + 1).tolist(), len(at)]
+        found, count = np.empty(0, np.int64), np.empty(0, np.int64)
+        for a, b in zip(cuts, cuts[1:]):
+            n = many[a:b]
+            entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[a:b], n)
+            diagonal = np.repeat(at[a:b] - bounds[text[a:b]], n) - self.place[entry] + reach
+            key = (np.repeat(text[a:b], n) * items + self.item[entry]) * bands + diagonal // self.band
+            new, more = np.unique(np.concatenate((key, key + 1)), return_counts=True)  # each band overlaps the next by half
+            found, where = np.unique(np.concatenate((found, new)), return_inverse=True)
+            count = np.bincount(where, np.concatenate((count, more)), len(found)).astype(np.int64)
+            owner, band = found // bands, found % bands
+            ended = np.ones(len(found), bool)
+            if b < len(at):
+                ended = (owner // items < text[b]) | ((band + 1) * self.band - reach + longest < at[b] - bounds[text[b]])
+            hit = ended & (count >= self.needed[owner % items])
+            for k, i in zip(owner[hit], band[hit]):
+                yield int(k // items), int(k % items), int((i - 1) * self.band - reach)
+            found, count = found[~ended], count[~ended]
 
 
 def _unchanged(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> int | None:
