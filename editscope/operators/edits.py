@@ -106,8 +106,8 @@ def edit_sessions(edits: DataFrame, gap: str = "1 hour") -> DataFrame:
                  F.sum("sizediff").cast("bigint").alias("net_change")))
 
 
-def validate_edits(raw_edits: DataFrame) -> DataFrame:
-    """One row per (revid, problem) for every stored-form rule a row breaks.
+def faulty_edits(raw_edits: DataFrame) -> DataFrame:
+    """The rows that break a stored-form rule, whole, with the list of their ``problems``.
 
     Takes the edit table as stored (``timestamp`` as source text). Problems:
     'bad_time', 'no_user', 'no_size', 'no_school', 'school_mismatch',
@@ -133,7 +133,7 @@ def validate_edits(raw_edits: DataFrame) -> DataFrame:
         F.when(bad_tags, F.lit("bad_tags")),
         F.when(bad_flag, F.lit("bad_flag")),
     ))
-    return raw_edits.select("revid", F.explode(problems).alias("problem"))
+    return raw_edits.withColumn("problems", problems).where(F.size("problems") > 0)
 
 
 def merge_batches(*batches: DataFrame, key: str = "revid", order: tuple[str, ...] = ("priority", "page_no")) -> DataFrame:
@@ -176,7 +176,6 @@ def merge_edit_snapshots(current: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "UTC_TEXT_PATTERN", "diff_urls", "edit_sessions", "edits_as_of", "edits_by_prefix", "merge_batches", "merge_edit_snapshots",
+    "UTC_TEXT_PATTERN", "diff_urls", "edit_sessions", "edits_as_of", "edits_by_prefix", "faulty_edits", "merge_batches", "merge_edit_snapshots",
     "newest_first", "preview_title_counts", "school_shares", "title_category_counts",
-    "validate_edits",
 ]

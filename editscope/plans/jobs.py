@@ -42,8 +42,8 @@ _TOP_COLUMNS = ["school", "rn", "title", "total_volume", "unique_editors"]
 
 # ---------------------------------------------------------------- inputs
 
-def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_edits(spark, table_path(data_dir, "revisions"))
+def _edits(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    return read_edits(spark, table_path(data_dir, "revisions"), until)
 
 
 def _raw_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def title_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_articles_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
     """The top-articles report counting only edits made by ``cutoff``."""
-    return reports.top_articles_as_of(_edits(spark, data_dir), ntz(cutoff))
+    return reports.top_articles_as_of(_edits(spark, data_dir, cutoff), ntz(cutoff))
 
 
 def top_articles_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +285,7 @@ def known_schools_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def edits_as_of(spark: SparkSession, data_dir: str, school: str = DEFAULT_SCHOOL,
                 cutoff: str = DEFAULT_SCHOOL_CUTOFF) -> DataFrame:
     """One organisation's edits made at or before ``cutoff``."""
-    return edit_ops.edits_as_of(_edits(spark, data_dir), ntz(cutoff), school).select(
+    return edit_ops.edits_as_of(_edits(spark, data_dir, cutoff), ntz(cutoff), school).select(
         "revid", "timestamp", "title", "size")
 
 
@@ -307,15 +307,9 @@ def diff_urls(spark: SparkSession, data_dir: str, base: str = edit_ops.DEFAULT_W
 
 def validate_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule each stored row breaks; the failing rows are written to a quarantine table."""
-    raw = _raw_edits(spark, data_dir)
-    problems = edit_ops.validate_edits(raw)
     path = new_job_dir(spark, "edit_quarantine")
-    problems.write.mode("overwrite").parquet(f"{path}/problems")
-    written = spark.read.parquet(f"{path}/problems")
-    # One row per failing revid with its distinct problem kinds (a short list).
-    failing = raw.join(written.groupBy("revid").agg(F.collect_set("problem").alias("problems")), "revid")
-    failing.write.mode("overwrite").parquet(f"{path}/rows")
-    return written
+    edit_ops.faulty_edits(_raw_edits(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("revid", F.explode("problems").alias("problem"))
 
 
 def title_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

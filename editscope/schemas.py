@@ -33,23 +33,6 @@ EDIT_SCHEMA = T.StructType([
     T.StructField("school", T.StringType()),
 ])
 
-# The older snapshot of the edit table lacks these two columns.
-LEGACY_MISSING = ("sizediff", "school")
-
-RULE_SPEC_SCHEMA = T.StructType([
-    T.StructField("spec_no", T.IntegerType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("stem", T.StringType()),
-    T.StructField("lo", T.IntegerType()),
-    T.StructField("hi", T.IntegerType()),
-])
-
-RULE_SCHEMA = T.StructType([
-    T.StructField("priority", T.IntegerType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("prefix", T.StringType()),
-])
-
 # One element of query.usercontribs in a response page. Flags are JSON
 # booleans and tags a JSON array; a value of another JSON type reads as NULL.
 CONTRIB_SCHEMA = T.StructType([

@@ -84,8 +84,3 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         F.col("c.title").alias("title"), F.col("c.timestamp").alias("timestamp_text"),
         F.col("c.size").alias("size"),
     )
-
-
-def read_pages(spark, path: str) -> DataFrame:
-    """Landed response pages stored as Parquet with the envelope columns and ``body``."""
-    return spark.read.parquet(path)

@@ -53,9 +53,17 @@ def canonical_edits(raw: DataFrame) -> DataFrame:
     return raw.select(*exprs)
 
 
-def read_edits(spark: SparkSession, path: str) -> DataFrame:
-    """The stored edit table in canonical form, from either stored layout."""
-    return canonical_edits(spark.read.parquet(path))
+def read_edits(spark: SparkSession, path: str, until: str | None = None) -> DataFrame:
+    """The stored edit table in canonical form, from either stored layout.
+
+    ``until`` ('YYYY-MM-DD HH:MM:SS', UTC) lets the scan skip later edits of a table with
+    times in the source's text form, which sort as the times they name. Unreadable
+    times may pass, and tables with parsed times are read whole.
+    """
+    raw = spark.read.parquet(path)
+    if until is not None and isinstance(raw.schema["timestamp"].dataType, T.StringType):
+        raw = raw.where(F.col("timestamp") <= until[:19].replace(" ", "T") + "Z")
+    return canonical_edits(raw)
 
 
 def read_legacy_edits(spark: SparkSession, path: str) -> DataFrame:

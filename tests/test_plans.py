@@ -44,7 +44,8 @@ def test_top_articles_uses_window_group_limit(spark, sf_small):
 
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     text = plan_text(jobs.edits_as_of(spark, sf_small))
-    assert "PushedFilters: [IsNotNull(school), EqualTo(school,NFU)]" in text
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
+    assert "EqualTo(school,NFU)" in pushed and "LessThanOrEqual(timestamp,2010-01-01T00:00:00Z)" in pushed
     assert "ReadSchema: struct<revid:bigint,title:string,timestamp:string,size:bigint,school:string>" in text
 
 
@@ -73,3 +74,8 @@ def test_rule_yield_parses_bodies_only_once(spark, sf_small):
     text = plan_text(jobs.rule_yield_per_run(spark, sf_small))
     assert "from_json" not in text
     assert "ReadSchema: struct<run_id:bigint,priority:int,category:string,prefix:string>" in text
+
+
+def test_failing_edits_are_written_whole_and_once(spark, sf_small):
+    text = plan_text(jobs.validate_edits(spark, sf_small))
+    assert "Join" not in text and "ReadSchema: struct<revid:bigint,problems:array<string>>" in text
