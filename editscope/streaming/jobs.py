@@ -59,10 +59,14 @@ def _with_batch_columns(schema: T.StructType) -> T.StructType:
 
 
 def _all_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of every batch, each batch's latest attempt only."""
+    """Rows of every batch, each batch's latest attempt only.
+
+    The latest attempts (one row per batch) are broadcast: a shuffle by batch would
+    gather all rows of a batch in one task.
+    """
     rows = spark.read.schema(_with_batch_columns(schema)).parquet(root)
     latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    return rows.join(F.broadcast(latest), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def _last_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -111,3 +111,20 @@ def test_stream_reports_equal_batch_reports(spark, tmp_path):
         sorted(map(tuple, reports.top_articles(edits).collect()), key=str)
     assert sorted(map(tuple, streaming.read_yearly_timeline(spark, str(tmp_path / "tl")).collect())) == \
         sorted(map(tuple, timeline.yearly_timeline(canonical_edits(full)).collect()))
+
+
+def test_reading_the_report_never_gathers_a_batch(spark, tmp_path, capsys):
+    part = "school string, title string, user string, size_sum long, sized long"
+    for batch, attempt, size in [(0, 1, 7), (0, 2, 5), (1, 1, 3)]:
+        (spark.createDataFrame([("A", "T", f"u{batch}", size, 1)], part)
+         .write.parquet(f"{tmp_path}/batch={batch}/attempt={attempt:020d}"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the partial sums were large
+    try:
+        top = streaming.read_top_articles(spark, str(tmp_path))
+        top.explain()
+        assert [tuple(r) for r in top.collect()] == [("A", 1, "T", 8, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
